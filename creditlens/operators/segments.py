@@ -79,14 +79,19 @@ def _whiskers(hist: DataFrame, quartiles: DataFrame, by: Sequence[str]) -> DataF
     iqr = F.col("q3") - F.col("q1")
     fences = quartiles.withColumns({"lo": F.col("q1") - 1.5 * iqr, "hi": F.col("q3") + 1.5 * iqr})
     inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-    # The fence table has one row per group and is broadcast to the histogram.
-    joined = hist.join(F.broadcast(fences), keys)
+    # The fence table has one row per group and is broadcast to the histogram;
+    # group keys match null-safely, so a NULL label is a group of its own.
+    f = fences.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "lo", "hi")
+    cond = [hist[k].eqNullSafe(f[f"_f_{k}"]) for k in keys]
+    joined = hist.join(F.broadcast(f), cond).drop(*[f"_f_{k}" for k in keys])
     w = joined.groupBy(*keys).agg(
         F.min(F.when(inside, F.col("value"))).alias("whisker_lo"),
         F.max(F.when(inside, F.col("value"))).alias("whisker_hi"),
         F.coalesce(F.sum(F.when(~inside, F.col("cnt"))), F.lit(0)).cast("long").alias("n_outliers"),
     )
-    return fences.join(w, keys).select(
+    w = w.select(*[F.col(k).alias(f"_w_{k}") for k in keys], "whisker_lo", "whisker_hi", "n_outliers")
+    cond2 = [fences[k].eqNullSafe(w[f"_w_{k}"]) for k in keys]
+    return fences.join(w, cond2).select(
         *keys, "whisker_lo", "q1", "median", "q3", "whisker_hi", "n_outliers"
     )
 
