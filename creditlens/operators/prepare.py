@@ -47,18 +47,17 @@ def null_safe_key(key: str) -> list[Column]:
 def dedup_keep_first(df: DataFrame, key: str, order_by: str) -> DataFrame:
     """The row with the smallest ``order_by`` for each ``key``; NULL keys form one key.
 
-    Written as ``min(struct(order_by, ...))`` per key, a hash aggregate with
-    map-side partial aggregation, so a key repeated across many partitions is
-    reduced before the shuffle and a hot key never lands whole in one task.
-    ``order_by`` must be unique and non-null (file position).
+    Written as ``min_by(column, order_by)`` for every column: a hash aggregate
+    with map-side partial aggregation, so a key repeated across many
+    partitions is reduced before the shuffle and a hot key never lands whole
+    in one task.  ``order_by`` must be unique and non-null (file position), so
+    every column comes from the same row.
     """
-    others = [c for c in df.columns if c != order_by]
-    first = F.min(F.struct(F.col(order_by), *[F.col(c) for c in others])).alias("_first")
-    return (
-        df.groupBy(*null_safe_key(key))
-        .agg(first)
-        .select("_k", "_kn", *[F.col(f"_first.{c}").alias(c) for c in df.columns])
-    )
+    firsts = [
+        (F.min(F.col(c)) if c == order_by else F.min_by(F.col(c), F.col(order_by))).alias(c)
+        for c in df.columns
+    ]
+    return df.groupBy(*null_safe_key(key)).agg(*firsts).select("_k", "_kn", *df.columns)
 
 
 def merge_on_key(first: DataFrame, others: Iterable[DataFrame], key: str) -> DataFrame:
