@@ -9,6 +9,7 @@ from creditlens.functions.rates import pct_half_even_sql
 from creditlens.operators import bayes, evaluate
 from creditlens.plans.models import CATEGORICAL_ALL, NUMERIC_ALL, split_table, training_rows
 from creditlens.plans.scoring import TRAIN_TEST_SPLIT_SQL, evaluation_sql, roc_sql
+from creditlens.session import cut_lineage
 
 
 def fit(split: DataFrame) -> bayes.NaiveBayes:
@@ -17,7 +18,7 @@ def fit(split: DataFrame) -> bayes.NaiveBayes:
 
 def scores_for(split: DataFrame) -> DataFrame:
     model = fit(split)
-    return split.select("custid", "split", "bad", model.score().alias("score"))
+    return cut_lineage(split.select("custid", "split", "bad", model.score().alias("score")))
 
 
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:

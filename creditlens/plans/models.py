@@ -105,7 +105,7 @@ def scores_for(split: DataFrame, models=SCORED_MODELS) -> DataFrame:
             F.lit(m).alias("model"), "custid", "split", "bad", fit.score().alias("score")
         )
         out = s if out is None else out.unionByName(s)
-    return out
+    return cut_lineage(out)
 
 
 def logit_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from creditlens.functions.rates import pct_half_even_sql
 from creditlens.operators import evaluate, sampling
 from creditlens.plans.master import MASTER_COLUMNS, MASTER_SQL, master
+from creditlens.session import cut_lineage
 
 SPLIT_SEED = 123
 TRAIN_SHARE = 0.8
@@ -30,9 +31,12 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _debtinc_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored rows, checkpointed: the evaluation reads them several times (range
+    partitioning samples its input), and each read would otherwise rebuild the
+    master table and the split."""
     s = train_test_split(spark, data_dir)
-    return s.select("custid", "split", "bad", F.col("debtinc").alias("score")).where(
-        F.col("score").isNotNull()
+    return cut_lineage(
+        s.select("custid", "split", "bad", F.col("debtinc").alias("score")).where(F.col("score").isNotNull())
     )
 
 

@@ -153,3 +153,51 @@ def test_emotion_counts_distinct_words_once(spark):
     r = {x["line_no"]: x for x in out.collect()}
     assert r[1]["joy"] == 1 and r[1]["positive"] == 1 and r[1]["anger"] == 0
     assert all(r[2][s] == 0 for s in sentiment.SENTIMENTS)
+
+
+def test_csv_round_trip_with_spaced_headers(spark):
+    import tempfile
+
+    from creditlens.sources import read_csv_table
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    df = spark.createDataFrame(
+        [(1, 10, "a"), (2, None, " b "), (3, 30, None)], "`Row Ord` long, `Cust ID` long, Note string"
+    )
+    df.write.option("header", True).option("nullValue", "NA").csv(folder)
+    back = prepare.normalize_column_names(read_csv_table(spark, folder))
+    assert back.columns == ["row_ord", "cust_id", "note"]
+    rows = sorted(tuple(r) for r in back.collect())
+    assert rows == [(1, 10, "a"), (2, None, "b"), (3, 30, None)]
+
+
+def test_text_lines_keep_blank_lines(spark):
+    import os
+    import tempfile
+
+    from creditlens.sources import read_text_lines
+
+    folder = tempfile.mkdtemp(prefix="text-")
+    path = os.path.join(folder, "lines.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("first line\n\n   \nlast")
+    got = [r[0] for r in read_text_lines(spark, path).collect()]
+    assert got == ["first line", "", "   ", "last"]
+
+
+def test_name_collisions_raise(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, 2)], "`A b` int, `a_b` int")
+    with pytest.raises(ValueError):
+        prepare.normalize_column_names(df)
+
+
+def test_holdout_complement_is_the_test_split(spark):
+    rows = [(i, i % 3 == 0 and 1 or 0) for i in range(60)]
+    df = spark.createDataFrame(rows, "custid long, bad int")
+    split = sampling.stratified_split(df, "custid", "bad", 0.8, 123, [])
+    train = split.where(F.col("split") == "train")
+    rest = sampling.holdout_complement(df, train, "custid")
+    want = sorted(r[0] for r in split.where(F.col("split") == "test").select("custid").collect())
+    assert sorted(r[0] for r in rest.select("custid").collect()) == want
