@@ -1,10 +1,12 @@
 """Exact running totals in score order, spread over many tasks.
 
 A running total over a whole column (``sum(...) over (order by x)``) is one
-task holding every row.  Here the rows are range-partitioned on
-``(group, x)`` so each task holds a contiguous slice of the order; totals
-run inside each slice and every slice then adds the sum of the slices before
-it (a table with one row per slice, broadcast back).
+task holding every row.  Here each group's values are cut into slices at
+approximate quantiles (cut points computed in one aggregate, one row per
+group, broadcast back); totals run inside each slice, and every slice then
+adds the sums of the slices before it (a table with one row per slice).
+Slices are derived from the data, never from physical partitioning, so every
+branch of the plan sees the same slices.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+CUT_ACCURACY = 10_000
+
 
 def running_totals(
     df: DataFrame,
@@ -25,13 +29,24 @@ def running_totals(
     """Add ``cum_<c>`` (sum of ``c`` over rows with ``x`` at or below this row's)
     and ``next_x`` (the next larger ``x`` in the group, NULL for the last).
 
-    ``df`` must hold one row per ``(by, x)``, e.g. counts per distinct score.
+    ``df`` must hold one row per ``(by, x)``, e.g. counts per distinct score,
+    and ``by`` must name at least one column.
     """
     by = list(by)
+    if not by:
+        raise ValueError("running_totals needs at least one group column")
     spark = df.sparkSession
     n = n_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    r = df.repartitionByRange(n, *[F.col(c) for c in by], F.col(x)).withColumn(
-        "_slice", F.spark_partition_id()
+    probs = F.array(*[F.lit(i / n) for i in range(1, n)]) if n > 1 else F.array().cast("array<double>")
+    cuts = df.groupBy(*by).agg(
+        F.array_distinct(F.percentile_approx(F.col(x).cast("double"), probs, CUT_ACCURACY)).alias("_cuts")
+    )
+    xv = F.col(x)
+    # One row per group: broadcast. Equal values always fall in the same slice.
+    r = (
+        df.join(F.broadcast(cuts), by)
+        .withColumn("_slice", F.size(F.filter(F.col("_cuts"), lambda c: c < xv)))
+        .drop("_cuts")
     )
     w = Window.partitionBy(*by, "_slice").orderBy(x)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

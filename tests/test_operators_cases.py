@@ -156,11 +156,12 @@ def test_emotion_counts_distinct_words_once(spark):
 
 
 def test_csv_round_trip_with_spaced_headers(spark):
+    import os
     import tempfile
 
     from creditlens.sources import read_csv_table
 
-    folder = tempfile.mkdtemp(prefix="csv-")
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "table")
     df = spark.createDataFrame(
         [(1, 10, "a"), (2, None, " b "), (3, 30, None)], "`Row Ord` long, `Cust ID` long, Note string"
     )
