@@ -53,3 +53,17 @@ def test_tree_segments_are_consistent(spark, sf01):
         if not r["is_leaf"]:
             assert abs(nodes[2 * i]["share"] + nodes[2 * i + 1]["share"] - r["share"]) < 1e-9
         assert r["prediction"] == int(r["p_bad"] > 0.5)
+
+
+def test_auc_matches_brute_force_on_model_scores(spark, sf01):
+    from creditlens.operators import evaluate
+
+    split = models.split_table(spark, sf01)
+    s = models.scores_for(split)
+    auc = {(r["model"], r["split"]): r["auc"] for r in evaluate.roc_auc(s, "bad", "score", ["model", "split"]).collect()}
+    p = s.where(F.col("score").isNotNull()).toPandas()
+    for (m, sp), g in p.groupby(["model", "split"]):
+        pos = g[g.bad == 1].score.values
+        neg = np.sort(g[g.bad == 0].score.values)
+        lo, hi = np.searchsorted(neg, pos, "left"), np.searchsorted(neg, pos, "right")
+        assert abs(auc[(m, sp)] - (lo + 0.5 * (hi - lo)).sum() / (len(pos) * len(neg))) < 1e-12
