@@ -43,6 +43,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A path for ``readStream`` that matches the table whether it is one file or a folder.
+
+    The file stream source only lists folders unless the path is a glob, so the
+    table name is wrapped in a one-choice ``{...}`` pattern.
+    """
+    return os.path.join(data_dir, "{" + name + ".parquet}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

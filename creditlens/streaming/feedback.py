@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from creditlens.operators import sentiment, text
 from creditlens.session import new_work_path, small_table
 from creditlens.sources import SCHEMAS, read_table
-from creditlens.sources.tables import table_path
+from creditlens.sources.tables import stream_path
 
 
 def read_feedback_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def word_counts_stream(
 
 def feedback_emotions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emotion totals kept by a streaming query over the feedback log."""
-    lines = read_feedback_stream(spark, table_path(data_dir, "feedback_lines"))
+    lines = read_feedback_stream(spark, stream_path(data_dir, "feedback_lines"))
     base = new_work_path(spark, "feedback_emotions_stream")
     return emotion_totals_stream(
         spark, lines, read_table(spark, data_dir, "emotion_lexicon"),
@@ -96,7 +96,7 @@ def feedback_emotions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term frequencies kept by a streaming query over the feedback log."""
-    lines = read_feedback_stream(spark, table_path(data_dir, "feedback_lines"))
+    lines = read_feedback_stream(spark, stream_path(data_dir, "feedback_lines"))
     base = new_work_path(spark, "feedback_word_counts_stream")
     return word_counts_stream(
         spark, lines, read_table(spark, data_dir, "contraction_map"), read_table(spark, data_dir, "stop_words"),

@@ -6,6 +6,7 @@ import tempfile
 
 from creditlens.plans import feedback
 from creditlens.sources import read_table
+from creditlens.sources.tables import stream_path
 from creditlens.streaming import feedback as stream
 from tests.conftest import normalise
 
@@ -46,3 +47,21 @@ def test_word_counts_stream_matches_batch(spark, sf01):
     got = stream.feedback_word_counts_stream(spark, sf01)
     want = feedback.feedback_word_counts(spark, sf01)
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_stream_path_reads_a_folder_table(spark, sf01):
+    folder = tempfile.mkdtemp(prefix="feedback-folder-")
+    lines = read_table(spark, sf01, "feedback_lines")
+    lines.repartition(3).write.parquet(os.path.join(folder, "feedback_lines.parquet"))
+    state = tempfile.mkdtemp(prefix="feedback-count-")
+    q = (
+        stream.read_feedback_stream(spark, stream_path(folder, "feedback_lines"))
+        .groupBy().count()
+        .writeStream.outputMode("complete").format("memory").queryName("folder_table_rows")
+        .option("checkpointLocation", os.path.join(state, "ckpt"))
+        .trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    assert spark.table("folder_table_rows").collect()[0][0] == lines.count()
+    shutil.rmtree(folder)
+    shutil.rmtree(state)
