@@ -42,6 +42,24 @@ ASCII_DIGITS = r"[0-9]"
 TOKEN = r"([\p{L}\p{M}]+)"
 
 
+# Text cut into alternating runs: word characters of a contraction (letters,
+# digits, ASCII apostrophe) and everything else.  Gluing the runs back gives
+# the text unchanged.
+CONTRACTION_RUNS = r"([\p{L}\p{Nd}']+|[^\p{L}\p{Nd}']+)"
+
+# Text cut into alternating runs of letters and of non-letters.
+LETTER_RUNS = r"(\p{L}+|\P{L}+)"
+
+
+def is_contraction_run(word: str) -> bool:
+    """True when ``word`` is made only of letters, decimal digits and ASCII apostrophes."""
+    return bool(word) and all(ch.isalpha() or ch.isdecimal() or ch == "'" for ch in word)
+
+
+def is_letter_run(word: str) -> bool:
+    return bool(word) and word.isalpha()
+
+
 def whole_words_pattern(words: Iterable[str]) -> str:
     """Any of ``words`` as a whole word (a maximal run of letters)."""
     alts = "|".join(quote(w) for w in sorted(set(words), key=lambda w: (-len(w), w)))

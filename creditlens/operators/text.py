@@ -27,10 +27,28 @@ def contraction_pairs(mapping: DataFrame) -> list[tuple[str, str]]:
 def expand_contractions(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
     """Replace each whole-word contraction, ignoring case, by its stored expansion.
 
-    Lines without any contraction skip the per-contraction replacements.
+    A whole-word contraction is a maximal run of letters, digits and ASCII
+    apostrophes, so the text is cut into such runs and the runs between them,
+    each run is looked up (a hash-set test, then the map for the few hits), and
+    the runs are glued back.  That is one regex pass per line whatever the size
+    of the map.  A map entry with any other character falls back to one
+    case-insensitive replacement per entry.
     """
     if not pairs:
         return text
+    if not all(rx.is_contraction_run(c) for c, _ in pairs):
+        return _expand_by_patterns(text, pairs)
+    lookup: dict[str, str] = {}
+    for contraction, expansion in pairs:
+        lookup.setdefault(contraction.lower(), expansion)
+    keys = list(lookup)
+    table = F.create_map(*[F.lit(x) for kv in lookup.items() for x in kv])
+    runs = F.regexp_extract_all(text, F.lit(rx.CONTRACTION_RUNS), 1)
+    swapped = F.transform(runs, lambda r: F.when(F.lower(r).isin(keys), table[F.lower(r)]).otherwise(r))
+    return F.array_join(swapped, "")
+
+
+def _expand_by_patterns(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
     out = text
     for contraction, expansion in pairs:
         out = F.regexp_replace(out, rx.contraction_pattern(contraction), rx.replacement(expansion))
@@ -59,11 +77,25 @@ def strip_numbers(text: Column) -> Column:
 
 
 def remove_words(text: Column, words: Iterable[str]) -> Column:
-    """Delete whole words found in ``words``; spaces around them stay."""
-    words = list(words)
+    """Delete whole words found in ``words``; spaces around them stay.
+
+    Words made only of letters are dropped as whole letter runs by a hash-set
+    test per run.  Words with other characters (which can span several runs)
+    are removed first with one regex alternation; that removal leaves
+    non-letters on both sides, so it never joins letters into a new word.
+    """
+    words = sorted({w for w in words if w})
     if not words:
         return text
-    return F.regexp_replace(text, rx.whole_words_pattern(words), "")
+    letters = [w for w in words if rx.is_letter_run(w)]
+    others = [w for w in words if not rx.is_letter_run(w)]
+    out = text
+    if others:
+        out = F.regexp_replace(out, rx.whole_words_pattern(others), "")
+    if letters:
+        runs = F.regexp_extract_all(out, F.lit(rx.LETTER_RUNS), 1)
+        out = F.array_join(F.filter(runs, lambda r: ~r.isin(letters)), "")
+    return out
 
 
 def word_list(stop_words: DataFrame, list_name: str) -> DataFrame:

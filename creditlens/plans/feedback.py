@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators import sentiment, text
-from creditlens.session import new_work_path, small_table
+from creditlens.session import new_work_path, small_table, spread
 from creditlens.sources import read_table
 
 TERM_MIN_COUNT = 5
@@ -17,7 +17,7 @@ POLARITY_TOP_K = 10
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feedback_lines")
+    return spread(read_table(spark, data_dir, "feedback_lines"))
 
 
 def _short_words(spark: SparkSession, data_dir: str) -> list[str]:

@@ -64,3 +64,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it scans as fewer partitions.
+
+    A table stored as one Parquet row group scans as one task, which leaves
+    CPU-heavy row work such as text cleaning on a single core.  Inputs already
+    split at least as many ways as there are cores are returned unchanged, so
+    large tables pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from creditlens.functions import text as rx
 from creditlens.functions.rates import pct_half_even
 from creditlens.operators import evaluate, prepare, profile, sampling, segments, text
 from creditlens.operators.features import learn_levels
@@ -139,6 +140,32 @@ def test_contractions_need_whole_words_and_ascii_apostrophes(spark):
     assert got == "do not go; I don’t know. xdon't"
 
 
+# Lines made up for the test: mixed case, digits glued to words, curly
+# apostrophes, non-breaking spaces, accents, emoji, blanks and a NULL.
+_ODD_LINES = [
+    "CAN'T stop, won't STOP: can't2 2can't i'm I'M o'clock",
+    "Y'all\u00a0can't\u2019t; ma'am's can'tt 'can't' \"won't\"",
+    "the a an café the-end the_end thé a b  a-b don't dont",
+    "\U0001F600can't\U0001F600 ",
+    "",
+    "   ",
+    None,
+]
+
+
+def test_run_lookups_equal_one_regex_per_entry(spark):
+    df = spark.createDataFrame([(s,) for s in _ODD_LINES], "t string")
+    pairs = [("can't", "cannot"), ("won't", "will not"), ("i'm", "i am"), ("y'all", "you all"),
+             ("o'clock", "of the clock"), ("ma'am", "madam")]
+    got = df.select(text.expand_contractions(F.col("t"), pairs)).collect()
+    want = df.select(text._expand_by_patterns(F.col("t"), pairs)).collect()
+    assert got == want
+    words = ["the", "a", "an", "café", "b", "don't", "a b", "end"]
+    got = df.select(text.remove_words(F.col("t"), words)).collect()
+    want = df.select(F.regexp_replace("t", rx.whole_words_pattern(words), "")).collect()
+    assert got == want
+
+
 def test_top_with_ties(spark):
     df = spark.createDataFrame([("a", 9), ("b", 7), ("c", 7), ("d", 6), ("e", 5)], "word string, n long")
     assert sorted(r[0] for r in text.top_with_ties(df, 2).collect()) == ["a", "b", "c"]

@@ -33,7 +33,7 @@ def test_emotion_totals_stream_resumes_and_matches_batch(spark, sf01):
         for f in os.listdir(p):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(p, f), os.path.join(inbox, f"{i}-{f}"))
-        # A new query object each round: state comes back from the checkpoint.
+        # A new query object each time: state comes back from the checkpoint.
         lines = stream.read_feedback_stream(spark, inbox)
         got = stream.emotion_totals_stream(spark, lines, lex, ckpt, out)
     want = feedback.feedback_emotion_report(spark, sf01)
