@@ -21,8 +21,13 @@ BY_SPLIT = ["split"]
 
 
 def split_master(m: DataFrame) -> DataFrame:
-    """Seeded 80/20 split of master rows, stratified by default status."""
-    return sampling.stratified_split(m, "custid", "bad", TRAIN_SHARE, SPLIT_SEED, MASTER_COLUMNS)
+    """Seeded 80/20 split of master rows, stratified by default status.
+
+    The split reads its input three times (bucket counts, the bulk of the
+    rows, the rows of each class's cut-off bucket), so the master table is
+    checkpointed first: the dedup and both joins run once, not three times.
+    """
+    return sampling.stratified_split(cut_lineage(m), "custid", "bad", TRAIN_SHARE, SPLIT_SEED, MASTER_COLUMNS)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
