@@ -43,11 +43,9 @@ def running_totals(
     )
     xv = F.col(x)
     # One row per group: broadcast. Equal values always fall in the same slice.
-    r = (
-        df.join(F.broadcast(cuts), by)
-        .withColumn("_slice", F.size(F.filter(F.col("_cuts"), lambda c: c < xv)))
-        .drop("_cuts")
-    )
+    r = join_null_safe(df, cuts, by).withColumn(
+        "_slice", F.size(F.filter(F.col("_cuts"), lambda c: c < xv))
+    ).drop("_cuts")
     w = Window.partitionBy(*by, "_slice").orderBy(x)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     r = r.withColumns(
@@ -65,9 +63,63 @@ def running_totals(
         F.lead("_first").over(ws).alias("_next_first"),
     )
     # One row per (group, slice): bounded by groups x slices, so broadcast.
-    out = r.join(F.broadcast(offsets), [*by, "_slice"])
+    out = join_null_safe(r, offsets, [*by, "_slice"])
     return out.select(
         *df.columns,
         *[(F.col(f"_in_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in cols],
         F.coalesce(F.col("_in_next"), F.col("_next_first")).alias("next_x"),
     )
+
+
+def join_null_safe(left: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join ``left`` to the broadcast ``small`` on ``keys``, NULL matching NULL.
+
+    ``small`` must be bounded (one row per group or so); the keys appear once.
+    """
+    r = small.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in small.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(F.broadcast(r), cond).drop(*[f"_r_{k}" for k in keys])
+
+
+def exact_quantiles(hist: DataFrame, by: Sequence[str], value: str, count: str, probs: Sequence[float]) -> DataFrame:
+    """``by..., q``: exact quantiles per group from a ``(by, value, count)`` histogram.
+
+    ``q`` lists one quantile per entry of ``probs``, interpolated linearly
+    between order statistics: with ``n`` rows and position ``h = (n - 1) p``,
+    the values at 0-based ranks ``floor(h)`` and ``ceil(h)`` are weighted by
+    their distance to ``h`` (R's type 7, Spark's ``percentile``).
+
+    No task buffers a group's values: running counts in value order come
+    from :func:`running_totals`, and the rows holding the wanted ranks are
+    picked by a broadcast join against a table of ``groups x probs`` targets.
+    ``hist`` must hold one row per non-null ``(by, value)``; NULL group keys
+    form their own group.
+    """
+    by = list(by)
+    grouped = bool(by)
+    if not grouped:
+        hist = hist.withColumn("_all", F.lit(0))
+        by = ["_all"]
+    h = hist.select(*by, F.col(value).cast("double").alias("_v"), F.col(count).cast("long").alias("_c"))
+    run = running_totals(h, by, "_v", ["_c"])
+    n = h.groupBy(*by).agg(F.sum("_c").alias("_n"))
+    wanted = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)])
+    targets = (
+        n.select(*by, "_n", F.explode(wanted).alias("_t"))
+        .select(*by, "_t._i", ((F.col("_n") - 1) * F.col("_t._p")).alias("_pos"))
+        .withColumns({"_lo": F.floor("_pos"), "_hi": F.ceil("_pos")})
+    )
+    start = F.col("cum__c") - F.col("_c")
+    at_lo = (start <= F.col("_lo")) & (F.col("_lo") < F.col("cum__c"))
+    at_hi = (start <= F.col("_hi")) & (F.col("_hi") < F.col("cum__c"))
+    # At most two histogram rows per target survive the join.
+    picked = join_null_safe(run.select(*by, "_v", "_c", "cum__c"), targets, by).where(at_lo | at_hi)
+    ends = picked.groupBy(*by, "_i", "_pos", "_lo", "_hi").agg(
+        F.max(F.when(at_lo, F.col("_v"))).alias("_vlo"), F.max(F.when(at_hi, F.col("_v"))).alias("_vhi")
+    )
+    q = F.when((F.col("_lo") == F.col("_hi")) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo")).otherwise(
+        (F.col("_hi") - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * F.col("_vhi")
+    )
+    out = ends.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("_i", q.alias("_q")))).alias("_qs"))
+    out = out.select(*by, F.transform("_qs", lambda e: e["_q"]).alias("q"))
+    return out if grouped else out.drop("_all")

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.operators.ordered import exact_quantiles
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name, n`` for each named table."""
@@ -55,18 +57,18 @@ def table_audit(df: DataFrame, key: str) -> DataFrame:
 def column_summary(df: DataFrame, cols: Sequence[str], approx_accuracy: int | None = None) -> DataFrame:
     """``variable, min, q1, median, mean, q3, max, n_missing`` per numeric column.
 
-    Quartiles interpolate linearly between order statistics (exact
-    ``percentile``).  The values are first reduced to a ``(variable, value,
-    count)`` histogram, so the exact quantile buffers hold one entry per
-    distinct value rather than one per row, and repeats are pre-aggregated
-    before any shuffle.  With ``approx_accuracy`` the quartiles come from
+    Quartiles interpolate linearly between order statistics.  The values are
+    first reduced to a ``(variable, value, count)`` histogram (repeats are
+    combined before any shuffle); the exact quartiles then come from running
+    counts over that histogram (:func:`exact_quantiles`), so no task holds a
+    whole column.  With ``approx_accuracy`` the quartiles come from
     ``percentile_approx`` instead (rank error about ``1 / accuracy``).
     """
     long = df.unpivot([], [F.col(c).cast("double").alias(c) for c in cols], "variable", "value")
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    probs = [0.25, 0.5, 0.75]
     if approx_accuracy is not None:
         stats = long.groupBy("variable").agg(
-            F.percentile_approx("value", probs, approx_accuracy).alias("q"),
+            F.percentile_approx("value", F.array(*[F.lit(p) for p in probs]), approx_accuracy).alias("q"),
             F.min("value").alias("min"),
             F.max("value").alias("max"),
             F.avg("value").alias("mean"),
@@ -77,13 +79,15 @@ def column_summary(df: DataFrame, cols: Sequence[str], approx_accuracy: int | No
         present = F.col("value").isNotNull()
         v = F.when(present, F.col("value"))
         w = F.when(present, F.col("cnt"))
-        stats = hist.groupBy("variable").agg(
-            F.percentile(v, probs, w).alias("q"),
+        moments = hist.groupBy("variable").agg(
             F.min(v).alias("min"),
             F.max(v).alias("max"),
             (F.sum(v * w) / F.sum(w)).alias("mean"),
             F.coalesce(F.sum(F.when(~present, F.col("cnt"))), F.lit(0)).cast("long").alias("n_missing"),
         )
+        q = exact_quantiles(hist.where(present), ["variable"], "value", "cnt", probs)
+        # Both sides hold one row per column summarised.
+        stats = moments.join(F.broadcast(q), "variable", "left")
     return stats.select(
         "variable",
         "min",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.rates import pct_half_even
+from creditlens.operators.ordered import exact_quantiles
 
 PROBS = (0.25, 0.5, 0.75)
 
@@ -105,14 +106,16 @@ def box_stats(
     whiskers are the extreme values inside the fences (fences included) and
     outliers the values strictly beyond.  Everything is computed from a
     ``(group, value, count)`` histogram, so each statistic costs one pass over
-    distinct values.  ``approx_accuracy`` switches the quartiles to
-    ``percentile_approx``; whiskers and outliers stay exact for those fences.
+    distinct values; exact quartiles come from running counts over it
+    (:func:`exact_quantiles`), so no task holds a whole group.
+    ``approx_accuracy`` switches the quartiles to ``percentile_approx``;
+    whiskers and outliers stay exact for those fences.
     """
     by = list(by)
     hist = _hist(df, cols, by)
     probs = F.array(*[F.lit(p) for p in PROBS])
     if approx_accuracy is None:
-        q = hist.groupBy(*by, "variable").agg(F.percentile(F.col("value"), probs, F.col("cnt")).alias("q"))
+        q = exact_quantiles(hist, [*by, "variable"], "value", "cnt", PROBS)
     else:
         long = df.select(*by, *cols).unpivot(
             by, [F.col(c).cast("double").alias(c) for c in cols], "variable", "value"

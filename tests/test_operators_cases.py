@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions import text as rx
 from creditlens.functions.rates import pct_half_even
-from creditlens.operators import evaluate, prepare, profile, sampling, segments, text
+from creditlens.operators import evaluate, ordered, prepare, profile, sampling, segments, text
 from creditlens.operators.features import learn_levels
 from creditlens.operators.logit import covariance, logit_fit, vif
 
@@ -166,6 +166,30 @@ def test_run_lookups_equal_one_regex_per_entry(spark):
     assert got == want
 
 
+def test_exact_quantiles_match_linear_interpolation(spark):
+    # Groups made up for the test: ties, a NULL group key, one-row and
+    # two-row groups, negative values and a wide spread.
+    rng = np.random.default_rng(7)
+    groups = {
+        "ties": list(rng.integers(0, 5, 400).astype(float)),
+        None: list(rng.normal(0, 1, 333)),
+        "one": [4.5],
+        "two": [-1.0, 3.0],
+        "wide": list(rng.exponential(50, 1000)) + [1e9, -1e9],
+    }
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
+    df = spark.createDataFrame(rows, "g string, v double")
+    hist = df.groupBy("g", "v").agg(F.count("*").alias("c"))
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = {r["g"]: r["q"] for r in ordered.exact_quantiles(hist, ["g"], "v", "c", probs).collect()}
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        want = np.percentile(np.array(vals), [100 * p for p in probs])
+        assert np.allclose(got[g], want, rtol=1e-12, atol=1e-9), g
+    whole = ordered.exact_quantiles(hist, [], "v", "c", [0.5]).collect()
+    assert np.isclose(whole[0]["q"][0], np.median([v for _, v in rows]))
+
+
 def test_top_with_ties(spark):
     df = spark.createDataFrame([("a", 9), ("b", 7), ("c", 7), ("d", 6), ("e", 5)], "word string, n long")
     assert sorted(r[0] for r in text.top_with_ties(df, 2).collect()) == ["a", "b", "c"]
