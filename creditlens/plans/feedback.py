@@ -100,6 +100,23 @@ def comment_emotions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feedback_daily_emotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of ``received_at`` (session time zone): lines received and their ten summed counts.
+
+    The trend behind the emotion report.  Per-line scores are joined back to
+    the line's day and summed; the aggregate combines partially per task, so
+    a day holding a large share of the lines is reduced before the shuffle.
+    """
+    lines = _lines(spark, data_dir).select("line_no", "text", F.to_date("received_at").alias("day"))
+    scored = sentiment.attach_emotions(
+        lines.select("line_no", "day"), scores_of(lines.select("line_no", "text"), spark, data_dir), "line_no"
+    )
+    return scored.groupBy("day").agg(
+        F.count("*").cast("long").alias("n_lines"),
+        *[F.sum(s).cast("long").alias(s) for s in sentiment.SENTIMENTS],
+    )
+
+
 def feedback_emotion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emotion totals over all comments, labelled positive or negative.
 
@@ -207,6 +224,14 @@ select sentiment, score,
 from t
 """
 
+FEEDBACK_DAILY_EMOTIONS_SQL = f"""
+with {_SCORES}
+select cast(f.received_at as date) as day, count(*)::bigint as n_lines,
+       {", ".join(f"sum(coalesce(sc.{s}, 0))::bigint as {s}" for s in _SENTS)}
+from feedback_lines f left join sc on f.line_no = sc.line_no
+group by 1
+"""
+
 POLARITY_TERMS_SQL = f"""
 with {_TOKENS_STEPS}, {_SCORES},
 p as (select line_no, case when positive > negative then 'positive' when positive < negative then 'negative' end

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.codes import CODE_LABELS
 from creditlens.operators import evaluate, logit
+from creditlens.functions.rates import pct_half_even
 from creditlens.operators.features import Design, learn_levels
+from creditlens.operators.ordered import exact_quantiles
 from creditlens.plans.master import master
 from creditlens.plans.scoring import split_master
 from creditlens.session import cut_lineage
@@ -30,6 +32,8 @@ LOGIT_MODELS = {
 SCORED_MODELS = (2, 3)
 HIGH_RISK_MODEL = 3
 HIGH_RISK_TOP = 100
+CALIBRATION_MODEL = 3
+CALIBRATION_BINS = 10
 
 
 def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +129,45 @@ def logit_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.evaluate_holdout(s, "bad", "score", "split", by=["model"])
 
 
+def score_calibration(scored: DataFrame, label: str, score: str, n_bins: int) -> DataFrame:
+    """``bin, n, n_bad, bad_rate, mean_score, min_score, max_score`` per score quantile bin.
+
+    Bin ``d`` holds the scores above the exact ``(d-1)/n_bins`` quantile and at
+    or below the ``d/n_bins`` quantile (bin 1 also holds the lowest score), so
+    tied scores always share a bin and a bin may be empty or uneven.  The cut
+    points come from running counts over the score histogram
+    (:func:`exact_quantiles`); one small row of cuts is broadcast back.
+    """
+    s = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull()).withColumn("_g", F.lit(0))
+    hist = s.groupBy("_g", F.col(score).alias("_s")).agg(F.count("*").alias("_c"))
+    cuts = exact_quantiles(hist, ["_g"], "_s", "_c", [i / n_bins for i in range(1, n_bins)])
+    x = F.col(score)
+    binned = s.join(F.broadcast(cuts), "_g").withColumn(
+        "bin", (F.size(F.filter(F.col("q"), lambda c: c < x)) + 1).cast("int")
+    )
+    out = binned.groupBy("bin").agg(
+        F.count("*").cast("long").alias("n"),
+        F.count_if(F.col(label) == 1).cast("long").alias("n_bad"),
+        F.avg(score).alias("mean_score"),
+        F.min(score).alias("min_score"),
+        F.max(score).alias("max_score"),
+    )
+    return out.select(
+        "bin", "n", "n_bad", pct_half_even(F.col("n_bad"), F.col("n")).alias("bad_rate"),
+        "mean_score", "min_score", "max_score",
+    )
+
+
+def logit_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed default rate per decile of the model 3 score on the holdout sample.
+
+    A well calibrated model shows default rates rising with the deciles and
+    close to the mean score of each decile.
+    """
+    s = scores_for(split_table(spark, data_dir), models=(CALIBRATION_MODEL,))
+    return score_calibration(s.where(F.col("split") == "test"), "bad", "score", CALIBRATION_BINS)
+
+
 def high_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout customers most likely to default under model 3, above its tuned cut-off."""
     s = scores_for(split_table(spark, data_dir), models=(HIGH_RISK_MODEL,))

@@ -33,6 +33,16 @@ def debtinc_band_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.bad_rate_by(m.where(F.col("debtinc_cat").isNotNull()), "debtinc_cat")
 
 
+def zone_branch_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate per zone and booking branch, to tell regional risk from branch policy.
+
+    Cells are the observed pairs, NULL being a level of its own; as in the
+    one-way rates, a missing label in a cell leaves its bad count and rate
+    missing.
+    """
+    return segments.bad_rate_by(master(spark, data_dir), ["zone", "branch"])
+
+
 def portfolio_bad_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall default percentage."""
     return segments.bad_rate_overall(master(spark, data_dir))
@@ -127,6 +137,7 @@ select {group}, total, n_bad, {_RATE} as bad_rate from (
 ZONE_DEFAULT_RATES_SQL = _rates_sql("zone")
 BRANCH_DEFAULT_RATES_SQL = _rates_sql("branch")
 DEBTINC_BAND_DEFAULT_RATES_SQL = _rates_sql("debtinc_cat", "debtinc_cat is not null")
+ZONE_BRANCH_DEFAULT_RATES_SQL = _rates_sql("zone, branch")
 
 PORTFOLIO_BAD_RATE_SQL = f"""
 select total, n_bad, {_RATE} as bad_rate from (

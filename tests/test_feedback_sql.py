@@ -15,6 +15,7 @@ CASES = [
     (feedback.feedback_cloud_terms, feedback.FEEDBACK_CLOUD_TERMS_SQL),
     (feedback.comment_emotions, feedback.COMMENT_EMOTIONS_SQL),
     (feedback.feedback_emotion_report, feedback.FEEDBACK_EMOTION_REPORT_SQL),
+    (feedback.feedback_daily_emotions, feedback.FEEDBACK_DAILY_EMOTIONS_SQL),
     (feedback.polarity_terms, feedback.POLARITY_TERMS_SQL),
 ]
 

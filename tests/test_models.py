@@ -67,3 +67,31 @@ def test_auc_matches_brute_force_on_model_scores(spark, sf01):
         neg = np.sort(g[g.bad == 0].score.values)
         lo, hi = np.searchsorted(neg, pos, "left"), np.searchsorted(neg, pos, "right")
         assert abs(auc[(m, sp)] - (lo + 0.5 * (hi - lo)).sum() / (len(pos) * len(neg))) < 1e-12
+
+
+def test_calibration_bins_match_brute_force(spark):
+    # Scores and labels made up for the test: heavy ties, a NULL score and
+    # a NULL label, which are left out.
+    rng = np.random.default_rng(3)
+    score = np.round(rng.uniform(0, 1, 500), 2)
+    bad = (rng.uniform(0, 1, 500) < score).astype(int)
+    rows = [(float(s), int(b)) for s, b in zip(score, bad)] + [(None, 1), (0.5, None)]
+    df = spark.createDataFrame(rows, "score double, bad int")
+    got = {r["bin"]: r for r in models.score_calibration(df, "bad", "score", 10).collect()}
+    cuts = np.percentile(score, [10 * i for i in range(1, 10)])
+    bins = 1 + (cuts[None, :] < score[:, None]).sum(axis=1)
+    assert sum(r["n"] for r in got.values()) == 500
+    for b in np.unique(bins):
+        sel = bins == b
+        r = got[int(b)]
+        assert r["n"] == sel.sum() and r["n_bad"] == bad[sel].sum()
+        assert abs(r["mean_score"] - score[sel].mean()) < 1e-12
+        assert r["min_score"] == score[sel].min() and r["max_score"] == score[sel].max()
+
+
+def test_logit_calibration_covers_the_holdout(spark, sf01):
+    cal = models.logit_calibration(spark, sf01).collect()
+    split = models.split_table(spark, sf01)
+    s = models.scores_for(split, models=(3,)).where("split = 'test' and score is not null")
+    assert sum(r["n"] for r in cal) == s.count()
+    assert all(1 <= r["bin"] <= 10 for r in cal)
