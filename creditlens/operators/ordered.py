@@ -93,7 +93,9 @@ def exact_quantiles(hist: DataFrame, by: Sequence[str], value: str, count: str,
     from :func:`running_totals`, and the rows holding the wanted ranks are
     picked by a broadcast join against a table of ``groups x probs`` targets.
     ``hist`` must hold one row per non-null ``(by, value)``; NULL group keys
-    form their own group.
+    form their own group.  It is read several times (cut points, slice
+    totals, running counts, group sizes), so pass a materialised table (a
+    checkpoint or a written histogram), not a plan that rebuilds it each time.
     """
     by = list(by)
     grouped = bool(by)

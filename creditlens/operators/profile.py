@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.operators.ordered import exact_quantiles
+from creditlens.session import cut_lineage
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,7 +76,8 @@ def column_summary(df: DataFrame, cols: Sequence[str], approx_accuracy: int | No
             F.count_if(F.col("value").isNull()).cast("long").alias("n_missing"),
         )
     else:
-        hist = long.groupBy("variable", "value").agg(F.count("*").alias("cnt"))
+        # Read by the moments and several times by the quantiles: checkpointed once.
+        hist = cut_lineage(long.groupBy("variable", "value").agg(F.count("*").alias("cnt")))
         present = F.col("value").isNotNull()
         v = F.when(present, F.col("value"))
         w = F.when(present, F.col("cnt"))

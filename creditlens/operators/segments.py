@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.rates import pct_half_even
 from creditlens.operators.ordered import exact_quantiles
+from creditlens.session import cut_lineage
 
 PROBS = (0.25, 0.5, 0.75)
 
@@ -115,6 +116,8 @@ def box_stats(
     hist = _hist(df, cols, by)
     probs = F.array(*[F.lit(p) for p in PROBS])
     if approx_accuracy is None:
+        # Read by the whiskers and several times by the quantiles: checkpointed once.
+        hist = cut_lineage(hist)
         q = exact_quantiles(hist, [*by, "variable"], "value", "cnt", PROBS)
     else:
         long = df.select(*by, *cols).unpivot(

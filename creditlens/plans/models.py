@@ -139,7 +139,7 @@ def score_calibration(scored: DataFrame, label: str, score: str, n_bins: int) ->
     (:func:`exact_quantiles`); one small row of cuts is broadcast back.
     """
     s = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull()).withColumn("_g", F.lit(0))
-    hist = s.groupBy("_g", F.col(score).alias("_s")).agg(F.count("*").alias("_c"))
+    hist = cut_lineage(s.groupBy("_g", F.col(score).alias("_s")).agg(F.count("*").alias("_c")))
     cuts = exact_quantiles(hist, ["_g"], "_s", "_c", [i / n_bins for i in range(1, n_bins)])
     x = F.col(score)
     binned = s.join(F.broadcast(cuts), "_g").withColumn(
