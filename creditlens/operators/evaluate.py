@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.rates import pct_half_even
 from creditlens.operators.ordered import running_totals
+from creditlens.session import cut_lineage
 
 INF = float("inf")
 
@@ -37,7 +38,12 @@ def roc_points(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
     is above the threshold, so tied scores never straddle a threshold.
     """
     by, df, drop = _grouped(by, df)
-    counts = score_counts(df, label, score, by)
+    return points_from_counts(score_counts(df, label, score, by), by).drop(*drop)
+
+
+def points_from_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """ROC points (see :func:`roc_points`) from ``by..., score, pos, neg`` counts; ``by`` not empty."""
+    by = list(by)
     run = running_totals(counts, by, "score", ["pos", "neg"])
     totals = counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     # One row per group (model x sample), so the totals are broadcast.
@@ -66,7 +72,7 @@ def roc_points(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
         *[F.col(c).cast("long").alias(c) for c in ("tp", "fp", "tn", "fn")],
         F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("sensitivity"),
         F.when(F.col("N") > 0, F.col("tn") / F.col("N")).alias("specificity"),
-    ).drop(*drop)
+    )
 
 
 def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -220,18 +226,25 @@ def evaluate_holdout(
     """Tune the cut-off on the training rows, apply it unchanged to every split.
 
     Returns ``by..., split, threshold, auc, tp, fp, tn, fn, accuracy,
-    sensitivity, specificity``.
+    sensitivity, specificity``.  Rows are reduced once to label counts per
+    ``(by, split, score)``, checkpointed; the training ROC, the confusion
+    cells at the tuned cut-off (sums of counts above and below it) and the
+    AUC all read that table instead of re-aggregating the scored rows.
     """
     by, scored, drop = _grouped(by, scored)
-    s = _scored(scored, label, score)
-    train = s.where(F.col(split) == train_value)
-    thr = best_threshold(roc_points(train, label, score, by), by).select(*by, "threshold")
+    counts = cut_lineage(score_counts(scored, label, score, [*by, split]))
+    train = counts.where(F.col(split) == train_value).drop(split)
+    thr = best_threshold(points_from_counts(train, by), by).select(*by, "threshold")
     # One threshold per group: broadcast.
-    joined = s.join(F.broadcast(thr), by)
-    pred = classify(joined, score, F.col("threshold"))
-    counts = confusion_counts(pred, label, "prediction", [*by, split])
-    auc = roc_auc(s, label, score, [*by, split]).select(*by, split, "auc")
-    out = counts.join(thr, by, "left").join(auc, [*by, split], "left")
+    above = F.col("score") > F.col("threshold")
+    cells = counts.join(F.broadcast(thr), by).groupBy(*by, split).agg(
+        F.sum(F.when(above, F.col("pos")).otherwise(0)).cast("long").alias("tp"),
+        F.sum(F.when(above, F.col("neg")).otherwise(0)).cast("long").alias("fp"),
+        F.sum(F.when(~above, F.col("neg")).otherwise(0)).cast("long").alias("tn"),
+        F.sum(F.when(~above, F.col("pos")).otherwise(0)).cast("long").alias("fn"),
+    )
+    auc = _auc_from_counts(counts, [*by, split]).select(*by, split, "auc")
+    out = cells.join(thr, by, "left").join(auc, [*by, split], "left")
     return classification_metrics(out).select(
         *by, split, "threshold", "auc", "tp", "fp", "tn", "fn", "accuracy", "sensitivity", "specificity"
     ).drop(*drop)
