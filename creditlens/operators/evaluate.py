@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.rates import pct_half_even
-from creditlens.operators.ordered import running_totals
+from creditlens.operators.ordered import coarse_cuts, count_below, running_totals
 from creditlens.session import cut_lineage
 
 INF = float("inf")
@@ -107,10 +107,12 @@ def roc_auc_approx(
     probs = F.array(*[F.lit(i / n_bins) for i in range(1, n_bins)])
     cuts = s.groupBy(*by).agg(
         F.array_distinct(F.percentile_approx(score, probs, accuracy)).alias("_cuts")
-    )
+    ).withColumn("_coarse", coarse_cuts(F.col("_cuts")))
     x = F.col(score)
-    n_below = F.size(F.filter(F.col("_cuts"), lambda c: c < x))
-    on_cut = F.array_contains(F.col("_cuts"), x).cast("int")
+    # A two-level search over the sorted cut points; the first cut at or
+    # above the score tells whether the score sits on a cut.
+    n_below = count_below(F.col("_cuts"), F.col("_coarse"), x)
+    on_cut = F.coalesce(F.try_element_at(F.col("_cuts"), n_below + 1) == x, F.lit(False)).cast("int")
     binned = (
         s.join(F.broadcast(cuts), by)
         .withColumn("_bin", 2 * n_below + on_cut)

@@ -13,10 +13,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CUT_ACCURACY = 10_000
+# Block length of the two-level search over ascending cut points.
+CUT_BLOCK = 64
+
+
+def coarse_cuts(cuts: Column) -> Column:
+    """Every ``CUT_BLOCK``-th entry of an ascending array of cut points."""
+    return F.filter(cuts, lambda c, i: (i + 1) % CUT_BLOCK == 0)
+
+
+def count_below(cuts: Column, coarse: Column, x: Column) -> Column:
+    """How many entries of the ascending, distinct ``cuts`` are below ``x``.
+
+    ``coarse`` (from :func:`coarse_cuts`) locates the block holding ``x``,
+    then only that block is scanned: about ``2 * sqrt(len)`` comparisons per
+    row instead of one per cut point.
+    """
+    j = F.size(F.filter(coarse, lambda c: c < x))
+    block = F.slice(cuts, j * CUT_BLOCK + 1, F.lit(CUT_BLOCK))
+    return j * CUT_BLOCK + F.size(F.filter(block, lambda c: c < x))
 
 
 def running_totals(
@@ -40,12 +59,12 @@ def running_totals(
     probs = F.array(*[F.lit(i / n) for i in range(1, n)]) if n > 1 else F.array().cast("array<double>")
     cuts = df.groupBy(*by).agg(
         F.array_distinct(F.percentile_approx(F.col(x).cast("double"), probs, CUT_ACCURACY)).alias("_cuts")
-    )
+    ).withColumn("_coarse", coarse_cuts(F.col("_cuts")))
     xv = F.col(x)
     # One row per group: broadcast. Equal values always fall in the same slice.
     r = join_null_safe(df, cuts, by).withColumn(
-        "_slice", F.size(F.filter(F.col("_cuts"), lambda c: c < xv))
-    ).drop("_cuts")
+        "_slice", count_below(F.col("_cuts"), F.col("_coarse"), xv)
+    ).drop("_cuts", "_coarse")
     w = Window.partitionBy(*by, "_slice").orderBy(x)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     r = r.withColumns(

@@ -190,6 +190,21 @@ def test_exact_quantiles_match_linear_interpolation(spark):
     assert np.isclose(whole[0]["q"][0], np.median([v for _, v in rows]))
 
 
+def test_two_level_search_counts_like_a_full_scan(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for n in (0, 1, 63, 64, 65, 128, 200, 4095):
+        cuts = sorted(set(np.round(rng.normal(0, 10, n), 3).tolist()))
+        probes = list(rng.normal(0, 12, 30)) + cuts[:5] + cuts[-5:] + [-1e9, 1e9]
+        rows += [(cuts, float(x)) for x in probes]
+    df = spark.createDataFrame(rows, "cuts array<double>, x double")
+    got = df.select(
+        ordered.count_below(F.col("cuts"), ordered.coarse_cuts(F.col("cuts")), F.col("x")).alias("n"),
+        F.size(F.filter("cuts", lambda c: c < F.col("x"))).alias("want"),
+    ).collect()
+    assert all(r["n"] == r["want"] for r in got)
+
+
 def test_top_with_ties(spark):
     df = spark.createDataFrame([("a", 9), ("b", 7), ("c", 7), ("d", 6), ("e", 5)], "word string, n long")
     assert sorted(r[0] for r in text.top_with_ties(df, 2).collect()) == ["a", "b", "c"]
