@@ -73,11 +73,14 @@ def feedback_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feedback_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Most frequent terms: written token table and counts, then the top terms with ties."""
-    tokens_path = new_work_path(spark, "feedback_tokens")
-    feedback_tokens(spark, data_dir).write.parquet(tokens_path)
+    """Most frequent terms (more than five occurrences), the top twenty with ties at the cut.
+
+    The term counts are written to the shared folder once: the report reads
+    them twice (the cut-off, then the terms at or above it), and the written
+    table spares the second read the cleaning and the token shuffle.
+    """
     counts_path = new_work_path(spark, "feedback_word_counts")
-    text.word_counts(spark.read.parquet(tokens_path)).write.parquet(counts_path)
+    feedback_word_counts(spark, data_dir).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     return text.top_with_ties(counts, TERM_TOP_K, above=TERM_MIN_COUNT)
 
@@ -120,12 +123,11 @@ def feedback_daily_emotions(spark: SparkSession, data_dir: str) -> DataFrame:
 def feedback_emotion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emotion totals over all comments, labelled positive or negative.
 
-    The per-comment scores are written to the shared folder first; the totals
-    read that table.
+    One aggregate over the per-line scores; lines without a lexicon word add
+    nothing, so they need not be joined back.
     """
-    path = new_work_path(spark, "comment_emotions")
-    comment_emotions(spark, data_dir).write.parquet(path)
-    totals = sentiment.emotion_totals(spark.read.parquet(path))
+    lines = _lines(spark, data_dir).select("line_no", "text")
+    totals = sentiment.emotion_totals(scores_of(lines, spark, data_dir))
     return sentiment.emotion_polarity(totals)
 
 
