@@ -43,6 +43,23 @@ def zone_branch_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.bad_rate_by(master(spark, data_dir), ["zone", "branch"])
 
 
+def branch_zone_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per branch, the lowest and highest zone default rate and their spread, ranked.
+
+    Ranks branches by how much region matters within them; a branch whose
+    zones differ little sets its risk by policy rather than by region.  Cells
+    without a defined rate are left out.
+    """
+    cells = zone_branch_default_rates(spark, data_dir).where(F.col("bad_rate").isNotNull())
+    per_branch = cells.groupBy("branch").agg(
+        F.count("*").alias("n_zones"),
+        F.min("bad_rate").alias("min_rate"),
+        F.max("bad_rate").alias("max_rate"),
+    ).withColumn("spread", F.col("max_rate") - F.col("min_rate"))
+    # One row per branch, so a global window over them is small.
+    return per_branch.withColumn("rank", F.rank().over(Window.orderBy(F.desc("spread"))).cast("int"))
+
+
 def portfolio_bad_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall default percentage."""
     return segments.bad_rate_overall(master(spark, data_dir))
@@ -138,6 +155,13 @@ ZONE_DEFAULT_RATES_SQL = _rates_sql("zone")
 BRANCH_DEFAULT_RATES_SQL = _rates_sql("branch")
 DEBTINC_BAND_DEFAULT_RATES_SQL = _rates_sql("debtinc_cat", "debtinc_cat is not null")
 ZONE_BRANCH_DEFAULT_RATES_SQL = _rates_sql("zone, branch")
+BRANCH_ZONE_RATE_SPREAD_SQL = f"""
+with r as ({ZONE_BRANCH_DEFAULT_RATES_SQL}),
+s as (select branch, count(*)::bigint as n_zones, min(bad_rate) as min_rate, max(bad_rate) as max_rate,
+             max(bad_rate) - min(bad_rate) as spread
+      from r where bad_rate is not null group by branch)
+select *, (rank() over (order by spread desc))::int as rank from s
+"""
 
 PORTFOLIO_BAD_RATE_SQL = f"""
 select total, n_bad, {_RATE} as bad_rate from (

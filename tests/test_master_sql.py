@@ -16,6 +16,7 @@ CASES = [
     (risk.zone_default_rates, risk.ZONE_DEFAULT_RATES_SQL),
     (risk.branch_default_rates, risk.BRANCH_DEFAULT_RATES_SQL),
     (risk.zone_branch_default_rates, risk.ZONE_BRANCH_DEFAULT_RATES_SQL),
+    (risk.branch_zone_rate_spread, risk.BRANCH_ZONE_RATE_SPREAD_SQL),
     (risk.debtinc_band_default_rates, risk.DEBTINC_BAND_DEFAULT_RATES_SQL),
     (risk.portfolio_bad_rate, risk.PORTFOLIO_BAD_RATE_SQL),
     (risk.default_rate_report, risk.DEFAULT_RATE_REPORT_SQL),
