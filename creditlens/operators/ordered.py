@@ -30,8 +30,8 @@ def count_below(cuts: Column, coarse: Column, x: Column) -> Column:
     """How many entries of the ascending, distinct ``cuts`` are below ``x``.
 
     ``coarse`` (from :func:`coarse_cuts`) locates the block holding ``x``,
-    then only that block is scanned: about ``2 * sqrt(len)`` comparisons per
-    row instead of one per cut point.
+    then only that block is scanned: at most ``len / CUT_BLOCK + CUT_BLOCK``
+    comparisons per row (128 for 4,096 cut points) instead of one per cut.
     """
     j = F.size(F.filter(coarse, lambda c: c < x))
     block = F.slice(cuts, j * CUT_BLOCK + 1, F.lit(CUT_BLOCK))
