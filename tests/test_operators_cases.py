@@ -268,3 +268,14 @@ def test_holdout_complement_is_the_test_split(spark):
     rest = sampling.holdout_complement(df, train, "custid")
     want = sorted(r[0] for r in split.where(F.col("split") == "test").select("custid").collect())
     assert sorted(r[0] for r in rest.select("custid").collect()) == want
+
+
+def test_spread_only_splits_narrow_inputs(spark):
+    from creditlens.session import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 1000, numPartitions=1)
+    wide = spark.range(0, 1000, numPartitions=cores + 1)
+    assert spread(one).rdd.getNumPartitions() == cores
+    assert spread(wide).rdd.getNumPartitions() == cores + 1
+    assert sorted(r[0] for r in spread(one).collect()) == list(range(1000))
