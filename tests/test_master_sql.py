@@ -40,3 +40,27 @@ def test_matches_reference_sql(spark, request, which, job, sql):
 
 def test_master_build_writes_the_same_rows(spark, sf01):
     assert_same(master.credit_master_build(spark, sf01), duck(sf01), master.CREDIT_MASTER_BUILD_SQL)
+
+
+def _under_partitions(spark, n, job, data_dir):
+    from tests.conftest import normalise
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+        return normalise(job(spark, data_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("job", [risk.zone_default_rates, risk.debt_box_stats_by_label, risk.numeric_summary],
+                         ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_partitioning(spark, odd, job):
+    assert _under_partitions(spark, 1, job, odd) == _under_partitions(spark, 13, job, odd)
+
+
+def test_split_does_not_depend_on_partitioning(spark, odd):
+    from creditlens.plans import scoring
+
+    job = scoring.train_test_split
+    assert _under_partitions(spark, 1, job, odd) == _under_partitions(spark, 13, job, odd)
