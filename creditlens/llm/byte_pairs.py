@@ -29,15 +29,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from creditlens.llm.words import portions, utf8
+
 #: The split pattern of the rank files; each match is merged by itself. White space is Unicode's.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
-TABLE_WORDS = 200_000
+TABLE_WORDS = 100_000
 #: Longest word in the table, in bytes: the fold's cost grows with the square of the length.
 TABLE_WORD_BYTES = 32
-MOST_REMEMBERED = 400_000
+MOST_REMEMBERED = 1_000_000
 
 Ranks = dict[bytes, int]
 
@@ -90,7 +92,8 @@ class Encoder:
 
     def __init__(self, ranks: Ranks, table: dict[str, bytes]) -> None:
         self.ranks, self.table = ranks, table
-        self.rare: dict[str, bytes] = {}
+        self.codes = {piece: rank.to_bytes(4, "little") for piece, rank in ranks.items()}
+        self.known = dict(table)
         self.split = regex.compile(SPLIT_PATTERN.replace("IsWhite_Space", "White_Space")).findall
 
     def __reduce__(self) -> tuple:
@@ -99,39 +102,54 @@ class Encoder:
     def merge(self, word: str) -> bytes:
         """Merge one word; a long one costs time in proportion to its merges times its length."""
         data = word.encode()
+        if (code := self.codes.get(data)) is not None:
+            return code
+        rank, none = self.ranks.get, len(self.ranks)
         pieces = [data[n : n + 1] for n in range(len(data))]
-        none = len(self.ranks)
-        found = [self.ranks.get(a + b, none) for a, b in zip(pieces, pieces[1:])]
+        found = [rank(data[n : n + 2], none) for n in range(len(data) - 1)]
         while found and (best := min(found)) < none:
             at = found.index(best)
             pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
             del found[at]
             if at:
-                found[at - 1] = self.ranks.get(pieces[at - 1] + pieces[at], none)
+                found[at - 1] = rank(pieces[at - 1] + pieces[at], none)
             if at < len(found):
-                found[at] = self.ranks.get(pieces[at] + pieces[at + 1], none)
-        return np.array([self.ranks[piece] for piece in pieces], "<u4").tobytes()
-
-    def _rare(self, word: str) -> bytes:
-        if (ids := self.rare.get(word)) is None:
-            if len(self.rare) >= MOST_REMEMBERED:
-                self.rare.clear()
-            ids = self.merge(word)
-            if len(word) <= TABLE_WORD_BYTES:
-                self.rare[word] = ids
+                found[at] = rank(pieces[at] + pieces[at + 1], none)
+        return b"".join([self.codes[piece] for piece in pieces])
+
+    def _met(self, word: str) -> bytes:
+        ids = self.merge(word)
+        if len(word) <= TABLE_WORD_BYTES:
+            if len(self.known) >= MOST_REMEMBERED:
+                self.known = dict(self.table)
+            self.known[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        known, rare = self.table.get, self._rare
-        return b"".join([known(word) or rare(word) for word in self.split(text)])
+        words = self.split(text)
+        found = list(map(self.known.get, words))
+        if None in found:
+            found = [ids or self.known.get(word) or self._met(word) for ids, word in zip(found, words)]
+        return b"".join(found)
+
+
+def _word_table(words: DataFrame, ranks: Ranks) -> dict[str, bytes]:
+    """Merge distinct words with Spark and bring them to the driver as ids."""
+    cores = words.sparkSession.sparkContext.defaultParallelism
+    merged = words.repartition(cores, "word").select("word", merged_pieces(F.col("word"), ranks).alias("pieces")).toArrow().combine_chunks()
+    if not len(merged):
+        return {}
+    pieces = pa.concat_arrays(merged.column("pieces").chunks)
+    distinct = pieces.flatten().dictionary_encode()
+    codes = np.array([ranks[piece.encode("latin-1")] for piece in distinct.dictionary.to_pylist()], "<u4")
+    ids, ends = codes[distinct.indices.to_numpy()].tobytes(), 4 * np.cumsum(pieces.value_lengths().to_numpy())
+    starts = np.concatenate(([0], ends[:-1]))
+    return {word.as_py(): ids[start:end] for word, start, end in zip(merged.column("word"), starts.tolist(), ends.tolist(), strict=True)}
 
 
 def encoder(documents: DataFrame, ranks: Ranks, text: str = "text") -> Callable[[Column], Column]:
     """A function that encodes a text column, with a table of the documents' frequent words."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    spread = frequent_words(documents, text).repartition(cores, "word")
-    rows = spread.select("word", merged_pieces(F.col("word"), ranks).alias("pieces")).collect()
-    table = {word: np.array([ranks[piece.encode("latin-1")] for piece in pieces], "<u4").tobytes() for word, pieces in rows}
+    table = _word_table(frequent_words(documents, text), ranks)
     shared = documents.sparkSession.sparkContext.broadcast(Encoder(ranks, table))
 
     @F.arrow_udf(BinaryType())
@@ -142,17 +160,32 @@ def encoder(documents: DataFrame, ranks: Ranks, text: str = "text") -> Callable[
     return encode
 
 
+class Decoder:
+    """The bytes of ids, copied piece by piece from one buffer that holds all pieces."""
+
+    def __init__(self, ranks: Ranks) -> None:
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(piece) for piece in ranks]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
+
+    def decode(self, texts: pa.Array) -> pa.Array:
+        data, offsets = utf8(texts)
+        ids = data.view("<u4")
+        sizes = self.sizes[ids]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        places = np.repeat(self.starts[ids] - ends[:-1], sizes) + np.arange(ends[-1])
+        buffers = [None, pa.py_buffer(ends[offsets // 4].astype(np.int32)), pa.py_buffer(self.bytes[places])]
+        return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+
 def decoder(spark: SparkSession, ranks: Ranks) -> Callable[[Column], Column]:
     """A function that gives the bytes of a column of ids."""
-    pieces = [b""] * (max(ranks.values()) + 1)
-    for piece, rank in ranks.items():
-        pieces[rank] = piece
-    shared = spark.sparkContext.broadcast(pieces)
+    shared = spark.sparkContext.broadcast(Decoder(ranks))
 
     @F.arrow_udf(BinaryType())
     def decode(ids: pa.Array) -> pa.Array:
-        of = shared.value.__getitem__
-        return pa.array((b"".join(map(of, np.frombuffer(own.as_py() or b"", "<u4").tolist())) for own in ids), pa.binary())
+        return pa.concat_arrays([shared.value.decode(part) for part in portions(ids)] or [pa.array([], pa.binary())])
 
     return decode
 

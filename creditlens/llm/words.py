@@ -57,7 +57,7 @@ def portions(texts: pa.Array, most: int = PORTION_BYTES) -> Iterator[pa.Array]:
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in a row, and where each begins; a null has no bytes."""
+    """The bytes of all texts (or binary values) in a row, and where each begins; a null has none."""
     filled = pc.fill_null(texts, "").cast(pa.large_binary())
     _, offsets, data = filled.buffers()
     offsets = np.frombuffer(offsets, np.int64)[filled.offset : filled.offset + len(filled) + 1]
