@@ -24,14 +24,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from creditlens.llm.splitting import split_words
 from creditlens.llm.words import portions, utf8
 
-#: The split pattern of the rank files; each match is merged by itself. White space is Unicode's.
+#: The pattern of `split_words` as Spark writes it.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
@@ -39,7 +39,7 @@ SPLIT_PATTERN = (
 TABLE_WORDS = 100_000
 #: Longest word in the table, in bytes: the fold's cost grows with the square of the length.
 TABLE_WORD_BYTES = 32
-MOST_REMEMBERED = 1_000_000
+MOST_REMEMBERED = 600_000
 
 Ranks = dict[bytes, int]
 
@@ -94,7 +94,6 @@ class Encoder:
         self.ranks, self.table = ranks, table
         self.codes = {piece: rank.to_bytes(4, "little") for piece, rank in ranks.items()}
         self.known = dict(table)
-        self.split = regex.compile(SPLIT_PATTERN.replace("IsWhite_Space", "White_Space")).findall
 
     def __reduce__(self) -> tuple:
         return Encoder, (self.ranks, self.table)
@@ -126,7 +125,7 @@ class Encoder:
         return ids
 
     def encode(self, text: str) -> bytes:
-        words = self.split(text)
+        words = split_words(text)
         found = list(map(self.known.get, words))
         if None in found:
             found = [ids or self.known.get(word) or self._met(word) for ids, word in zip(found, words)]

@@ -17,8 +17,6 @@ repeat an id each get a row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -122,31 +120,18 @@ def _with_sketch(documents: DataFrame, length: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough."""
 
-    @F.arrow_udf(BinaryType())
+    @F.arrow_udf(ArrayType(LongType()))
     def shingles(texts: pa.Array) -> pa.Array:
-        found = []
-        for part in portions(texts):
-            hashes, sizes = shingle_sets(part, length)
-            ends = np.cumsum(sizes)
-            found += [hashes[end - size : end].tobytes() for end, size in zip(ends, sizes, strict=True)]
-        return pa.array(found, pa.binary())
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                a, b = (np.frombuffer(side.as_py(), np.uint64) for side in (left, right))
-                both = np.concatenate((a, b))
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        found = [shingle_sets(part, length) for part in portions(texts)] or [shingle_sets(texts, length)]
+        return pa.concat_arrays([lists(hashes.view(np.int64), sizes) for hashes, sizes in found])
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = documents.join(ends, "doc_id", "left_semi").select("doc_id", shingles("text").alias("shingles"))
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(similar, "a bigint, b bigint")
+    shared = F.size(F.array_intersect("left", "right"))
+    similar = 100 * shared >= percent * (F.size("left") + F.size("right") - shared)
+    return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
 def _fitting(percent: int) -> str:

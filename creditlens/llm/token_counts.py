@@ -26,13 +26,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from creditlens.llm.splitting import split_words
+
 MOST_STATES = 200_000
 MOST_WORDS = 400_000
 CHUNK_CHARS = 1 << 16
 
-_WORD = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
 _CUT = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})")
 
 State = tuple[bytes, tuple[bytes | None, ...], tuple[int, ...]]
@@ -122,7 +121,7 @@ class TokenCounter:
 
     def _count_chunk(self, text: str) -> int:
         total, known = 0, self.words
-        for word in _WORD.findall(text):
+        for word in split_words(text):
             if (count := known.get(word)) is None:
                 count = self.count_word(word.encode())
                 if len(known) >= MOST_WORDS:
