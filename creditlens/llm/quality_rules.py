@@ -86,8 +86,8 @@ def count_statistics(texts: pa.Array) -> np.ndarray:
     starts = np.concatenate(([0], edges[edges >= 0] + 1))
     starts = starts[starts < len(data)]
     breaks = data == ord("\n")
-    ends = np.append(starts[1:], len(data))
-    ends = ends - breaks[ends - 1] if len(ends) else ends
+    ends = np.append(starts[1:], len(data))[: len(starts)]
+    ends -= breaks[ends - 1]
     filled = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
     starts, ends = starts[filled], ends[filled]
     line_text = np.searchsorted(offsets, starts, "right") - 1
