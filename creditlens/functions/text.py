@@ -21,15 +21,6 @@ CONTRACTION_EDGE_BEFORE = r"(?<![\p{L}\p{Nd}'])"
 CONTRACTION_EDGE_AFTER = r"(?![\p{L}\p{Nd}'])"
 
 
-def contraction_pattern(contraction: str) -> str:
-    return CONTRACTION_EDGE_BEFORE + "(?i:" + quote(contraction) + ")" + CONTRACTION_EDGE_AFTER
-
-
-def any_contraction_pattern(contractions: Iterable[str]) -> str:
-    alts = "|".join(quote(c) for c in sorted(contractions, key=lambda w: (-len(w), w)))
-    return CONTRACTION_EDGE_BEFORE + "(?i:" + alts + ")" + CONTRACTION_EDGE_AFTER
-
-
 # Symbols spelled out as words, each padded by one space on both sides.
 SYMBOL_WORDS = [("$", " dollar "), ("%", " percent "), ("#", " number "), ("@", " at "),
                 ("&", " and "), ("w/", " with "), ("W/", " with ")]
@@ -47,6 +38,17 @@ TOKEN = r"([\p{L}\p{M}]+)"
 # the text unchanged.
 CONTRACTION_RUNS = r"([\p{L}\p{Nd}']+|[^\p{L}\p{Nd}']+)"
 
+
+def contraction_pieces(others: Iterable[str]) -> str:
+    """Like ``CONTRACTION_RUNS``, with each whole-word match of ``others`` as one piece.
+
+    ``others`` are contractions with further characters, such as a slash.  They can start at
+    any of these, so everything outside runs of word characters is cut into single characters.
+    """
+    alts = "|".join(quote(c) for c in sorted(others, key=lambda w: (-len(w), w)))
+    whole = CONTRACTION_EDGE_BEFORE + "(?i:" + alts + ")" + CONTRACTION_EDGE_AFTER
+    return "(" + whole + r"|[\p{L}\p{Nd}']+|[^\p{L}\p{Nd}'])"
+
 # Text cut into alternating runs of letters and of non-letters.
 LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 

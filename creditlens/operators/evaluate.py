@@ -145,22 +145,28 @@ def _auc_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def _distance_key(points: DataFrame) -> Column:
-    """Sort key for the distance to the top-left corner, exact where it fits.
+def _with_distance(points: DataFrame) -> DataFrame:
+    """Add ``_distance``, which sorts points by their distance to the top-left corner.
 
-    ``(1 - sens)^2 + (1 - spec)^2 = (fn^2 N^2 + fp^2 P^2) / (P^2 N^2)``; the
-    numerator is compared in decimal(38, 0).  It overflows only when it exceeds
-    1e38, i.e. when it is larger than every numerator that fits, so
-    overflowed points sort after the others and then by the double distance.
+    ``(1 - sens)^2 + (1 - spec)^2 = (fn^2 N^2 + fp^2 P^2) / (P^2 N^2)``, so the numerators
+    decide.  They can have 72 digits: both products are split into halves of 18 digits and
+    squared by parts, and the sum is compared as three decimals.  Exact for counts below 1e18.
     """
-    dec = "decimal(38,0)"
-    P = (F.col("tp") + F.col("fn")).cast(dec)
-    N = (F.col("tn") + F.col("fp")).cast(dec)
-    a = F.try_multiply(F.col("fn").cast(dec), N)
-    b = F.try_multiply(F.col("fp").cast(dec), P)
-    exact = F.try_add(F.try_multiply(a, a), F.try_multiply(b, b))
-    approx = (1 - F.col("sensitivity")) ** 2 + (1 - F.col("specificity")) ** 2
-    return F.struct(exact.isNull().alias("o"), exact.alias("e"), approx.alias("d"), F.col("threshold").alias("t"))
+    half = "1000000000000000000"
+    return (
+        points.selectExpr(
+            "*",
+            "cast(fn as decimal(18,0)) * cast(tn + fp as decimal(18,0)) as _a",
+            "cast(fp as decimal(18,0)) * cast(tp + fn as decimal(18,0)) as _b",
+        )
+        .selectExpr(
+            "*", *[f"cast(_{x} div {half} as decimal(18,0)) as _{x}1" for x in "ab"],
+            *[f"cast(_{x} % {half} as decimal(18,0)) as _{x}0" for x in "ab"],
+        )
+        .selectExpr("*", "_a1 * _a1 + _b1 * _b1 as _high", "2 * (_a1 * _a0 + _b1 * _b0) as _mid", "_a0 * _a0 + _b0 * _b0 as _low")
+        .selectExpr("*", f"_mid + _low div {half} as _carried")
+        .selectExpr(*points.columns, f"struct(_high + _carried div {half} as h, _carried % {half} as m, _low % {half} as l) as _distance")
+    )
 
 
 def best_threshold(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -169,10 +175,8 @@ def best_threshold(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``points`` comes from :func:`roc_points`; exact ties go to the lowest threshold.
     """
     by = list(by)
-    pts = points.where(F.col("sensitivity").isNotNull() & F.col("specificity").isNotNull())
-    best = pts.groupBy(*by).agg(
-        F.min(F.struct(_distance_key(pts).alias("k"), "threshold", "sensitivity", "specificity")).alias("b")
-    )
+    pts = _with_distance(points.where(F.col("sensitivity").isNotNull() & F.col("specificity").isNotNull()))
+    best = pts.groupBy(*by).agg(F.min(F.struct("_distance", "threshold", "sensitivity", "specificity")).alias("b"))
     return best.select(*by, "b.threshold", "b.sensitivity", "b.specificity")
 
 

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from creditlens.functions.codes import bin_numeric as _bin
 from creditlens.functions.codes import decode
 
+# Rows without a join key are dealt over so many parts.
+NULL_KEY_PARTS = 32
+NULL_KEY_SEED = 17
+
 
 def normalize_column_names(df: DataFrame) -> DataFrame:
     """Turn spaces in column names into ``_`` and lowercase them; raise on a collision."""
@@ -65,17 +69,25 @@ def merge_on_key(first: DataFrame, others: Iterable[DataFrame], key: str) -> Dat
 
     ``first`` may carry the ``_k``/``_kn`` columns of :func:`dedup_keep_first`;
     they are added when absent and dropped from the result. The key appears once.
+
+    Rows without a key all match each other, so their joined rows grow with the
+    product of the tables' counts.  They are dealt over ``NULL_KEY_PARTS`` parts:
+    each such row of the first of ``others`` goes to one part, those of all other
+    tables to every part.
     """
+    without = F.col("_kn")
+    every_part = F.when(without, F.sequence(F.lit(0), F.lit(NULL_KEY_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    one_part = F.when(without, F.floor(F.rand(NULL_KEY_SEED) * NULL_KEY_PARTS).cast("int")).otherwise(0)
+
     def keyed(df: DataFrame) -> DataFrame:
-        if "_k" in df.columns:
-            return df
-        return df.select(*null_safe_key(key), *df.columns)
-
-    out = keyed(first)
-    for other in others:
-        o = keyed(other).drop(key)
-        out = out.join(o, ["_k", "_kn"], "inner")
-    cols = [key] + [c for c in out.columns if c not in ("_k", "_kn", key)]
+        return df if "_k" in df.columns else df.select(*null_safe_key(key), *df.columns)
+
+    others = list(others)
+    out = keyed(first).withColumn("_part", F.explode(every_part) if others else F.lit(0))
+    for i, other in enumerate(others):
+        part = F.explode(every_part) if i else one_part
+        out = out.join(keyed(other).drop(key).withColumn("_part", part), ["_k", "_kn", "_part"])
+    cols = [key] + [c for c in out.columns if c not in ("_k", "_kn", "_part", key)]
     return out.select(*cols)
 
 

@@ -82,3 +82,13 @@ def holdout_complement(df: DataFrame, train: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose key is not among ``train``'s keys (NULL matching NULL)."""
     t = train.select(F.col(key).alias("_tk")).distinct()
     return df.join(t, df[key].eqNullSafe(t["_tk"]), "left_anti")
+
+
+def bounded_sample(rows: DataFrame, label: str, most: int, seed: int) -> DataFrame:
+    """At most about ``most`` rows with the classes in proportion, picked by a hash of the row."""
+    n = rows.count()
+    if n <= most:
+        return rows
+    order = F.pmod(F.xxhash64(*rows.columns, F.lit(seed)), F.lit(1_000_000))
+    cuts = rows.groupBy(label).agg(F.percentile_approx(order, most / n, 10_000).alias("_cut"))
+    return rows.join(F.broadcast(cuts), label).where(order <= F.col("_cut")).drop("_cut")

@@ -135,10 +135,10 @@ def box_stats(
 
 def iqr_outliers(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """``key, variable, value`` for each value strictly beyond its column's fences."""
-    stats = box_stats(df, cols).select(
-        "variable",
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi"),
+    hist = cut_lineage(_hist(df, cols, []))
+    q1, q3 = F.col("q")[0], F.col("q")[1]
+    stats = exact_quantiles(hist, ["variable"], "value", "cnt", (0.25, 0.75)).select(
+        "variable", (q1 - 1.5 * (q3 - q1)).alias("lo"), (q3 + 1.5 * (q3 - q1)).alias("hi")
     )
     long = df.select(key, *cols).unpivot(
         [key], [F.col(c).cast("double").alias(c) for c in cols], "variable", "value"

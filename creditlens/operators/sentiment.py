@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.text import EMOTION_SPLIT
-from creditlens.session import broadcast_if_small
+from creditlens.session import small_table
 
+MAX_LEXICON_ROWS = 100_000
 # The eight emotions and two polarities, in column order.
 SENTIMENTS = [
     "anger", "anticipation", "disgust", "fear", "joy", "sadness", "surprise", "trust",
@@ -18,31 +19,23 @@ EMOTIONS = SENTIMENTS[:8]
 POSITIVE_EMOTIONS = ["joy", "trust", "anticipation", "surprise"]
 
 
-def distinct_words(df: DataFrame, key: str, text: str) -> DataFrame:
-    """``key, word``: each distinct lower-case word of a line once."""
-    words = F.array_distinct(
-        F.filter(F.split(F.lower(F.col(text)), EMOTION_SPLIT), lambda w: w != "")
-    )
-    return df.select(key, F.explode(words).alias("word"))
-
-
-def emotion_scores(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
-    """``key`` and ten counts: distinct words of the line carrying each sentiment.
+def with_emotions(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
+    """``df`` with ten counts: distinct lower-case words of ``text`` carrying each sentiment.
 
-    Lines without any lexicon word are absent; :func:`attach_emotions` fills them.
-    Only words that hit the (broadcast) lexicon are shuffled to the aggregate.
+    A line's counts depend on that line alone, so this is a projection without a
+    shuffle.  The lexicon is collected after a check of its size and tested as hash
+    sets.  A NULL text counts 0 throughout.
     """
-    lex = broadcast_if_small(lexicon.select("word", "sentiment").distinct(), 1_000_000)
-    hits = distinct_words(df, key, text).join(lex, "word")
-    return hits.groupBy(key).agg(
-        *[F.count_if(F.col("sentiment") == s).cast("long").alias(s) for s in SENTIMENTS]
-    )
+    rows = small_table(lexicon.select("word", "sentiment").distinct(), MAX_LEXICON_ROWS, "emotion lexicon")
+    carriers = {s: [r["word"] for r in rows if r["sentiment"] == s and r["word"]] for s in SENTIMENTS}
+    every = sorted({w for words in carriers.values() for w in words})
+    words = F.array_distinct(F.filter(F.split(F.lower(F.col(text)), EMOTION_SPLIT), lambda w: w.isin(every)))
 
+    def count(sentiment: str) -> Column:
+        found = F.size(F.filter("_words", lambda w: w.isin(carriers[sentiment])))
+        return F.coalesce(found, F.lit(0)).cast("long")
 
-def attach_emotions(df: DataFrame, scores: DataFrame, key: str) -> DataFrame:
-    """Every row of ``df`` with its ten counts, 0 where no word scored."""
-    out = df.join(scores, key, "left")
-    return out.fillna(0, subset=SENTIMENTS)
+    return df.withColumn("_words", words).withColumns({s: count(s) for s in SENTIMENTS}).drop("_words")
 
 
 def emotion_totals(scores: DataFrame) -> DataFrame:
@@ -58,11 +51,8 @@ def emotion_polarity(totals: DataFrame) -> DataFrame:
     )
 
 
-def line_polarity(scores: DataFrame, key: str) -> DataFrame:
-    """``key, polarity``: 'positive' or 'negative' by the larger polarity count; ties dropped."""
-    return scores.select(
-        key,
-        F.when(F.col("positive") > F.col("negative"), "positive")
-        .when(F.col("positive") < F.col("negative"), "negative")
-        .alias("polarity"),
-    ).where(F.col("polarity").isNotNull())
+def net_polarity() -> Column:
+    """'positive' or 'negative' by the larger polarity count of a scored line; NULL on ties."""
+    return F.when(F.col("positive") > F.col("negative"), "positive").when(
+        F.col("positive") < F.col("negative"), "negative"
+    )

@@ -31,30 +31,23 @@ def expand_contractions(text: Column, pairs: Sequence[tuple[str, str]]) -> Colum
     apostrophes, so the text is cut into such runs and the runs between them,
     each run is looked up (a hash-set test, then the map for the few hits), and
     the runs are glued back.  That is one regex pass per line whatever the size
-    of the map.  A map entry with any other character falls back to one
-    case-insensitive replacement per entry.
+    of the map.  Map entries with any other character are cut out as pieces of
+    their own in the same pass, so no expansion is ever expanded again.
     """
-    if not pairs:
-        return text
-    if not all(rx.is_contraction_run(c) for c, _ in pairs):
-        return _expand_by_patterns(text, pairs)
     lookup: dict[str, str] = {}
     for contraction, expansion in pairs:
-        lookup.setdefault(contraction.lower(), expansion)
+        if contraction:
+            lookup.setdefault(contraction.lower(), expansion)
+    if not lookup:
+        return text
     keys = list(lookup)
+    others = [k for k in keys if not rx.is_contraction_run(k)]
     table = F.create_map(*[F.lit(x) for kv in lookup.items() for x in kv])
-    runs = F.regexp_extract_all(text, F.lit(rx.CONTRACTION_RUNS), 1)
-    swapped = F.transform(runs, lambda r: F.when(F.lower(r).isin(keys), table[F.lower(r)]).otherwise(r))
+    pieces = F.regexp_extract_all(text, F.lit(rx.contraction_pieces(others) if others else rx.CONTRACTION_RUNS), 1)
+    swapped = F.transform(pieces, lambda r: F.when(F.lower(r).isin(keys), table[F.lower(r)]).otherwise(r))
     return F.array_join(swapped, "")
 
 
-def _expand_by_patterns(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
-    out = text
-    for contraction, expansion in pairs:
-        out = F.regexp_replace(out, rx.contraction_pattern(contraction), rx.replacement(expansion))
-    return F.when(text.rlike(rx.any_contraction_pattern([c for c, _ in pairs])), out).otherwise(text)
-
-
 def replace_symbols(text: Column) -> Column:
     """Spell out ``$ % # @ & w/`` as padded words."""
     out = text

@@ -5,7 +5,7 @@ table (at most a few thousand rows) is then pruned on the driver: a node with
 fewer than ``min_split`` training rows is not split, and a split is collapsed
 when its gain in weighted misclassification per extra leaf is under ``cp``
 times the root's.  Scoring walks the pruned tree as one nested column
-expression; a NULL feature follows the child that held more training rows.
+expression.  A missing value has a place of its own in every feature, before all others.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from creditlens.session import new_work_path, small_table
 
+# Where a missing number stands among a feature's values, and where it ends.
+MISSING, LOWEST = -1e12, -1e11
+
 
 @dataclass
 class Node:
@@ -68,12 +71,20 @@ class FeatureCoding:
     def columns(self) -> list[Column]:
         return [self.column(n).alias(n) for n in self.names]
 
+    def placed(self, name: str) -> Column:
+        """The feature with missing values and unseen levels before all others."""
+        return F.coalesce(self.column(name), F.lit(-1.0 if name in self.levels else MISSING))
+
     def describe(self, feature: int, threshold: float, left: bool) -> str:
         name = self.names[feature]
+        if threshold < (0 if name in self.levels else LOWEST):
+            return f"{name} IS NULL" if left else f"{name} IS NOT NULL"
         if name in self.levels:
-            lv = [x for i, x in enumerate(self.levels[name]) if (i <= threshold) == left]
-            return f"{name} in ({', '.join(repr(x) for x in lv)})"
-        return f"{name} {'<=' if left else '>'} {threshold:g}"
+            level = ["'" + x.replace("'", "''") + "'" for i, x in enumerate(self.levels[name]) if (i <= threshold) == left]
+            rule = f"{name} IN ({', '.join(level)})"
+        else:
+            rule = f"{name} {'<=' if left else '>'} {threshold!r}"
+        return f"({rule} OR {name} IS NULL)" if left else rule
 
 
 def learn_coding(train: DataFrame, numeric: list[str], categorical: list[str]) -> FeatureCoding:
@@ -116,17 +127,17 @@ def tree_fit(
     cp: float = 0.01,
     min_split: int = 20,
     min_bucket: int = 7,
-    max_depth: int = 15,
+    max_depth: int = 30,
     max_bins: int = 256,
     seed: int = 123,
 ) -> Node:
-    """Grow on rows complete in every feature, then prune; returns the root node."""
+    """Grow on all labelled rows, then prune; returns the root node.
+
+    ``max_depth`` is the deepest MLlib grows.
+    """
     spark = train.sparkSession
-    cond = F.lit(True)
-    for n in coding.names:
-        cond = cond & F.col(n).isNotNull()
-    rows = train.where(cond & F.col(label).isNotNull()).select(
-        *coding.columns(), F.col(label).cast("double").alias("_y"), F.col(weight_col).alias("_w")
+    rows = train.where(F.col(label).isNotNull()).select(
+        *[coding.placed(n).alias(n) for n in coding.names], F.col(label).cast("double").alias("_y"), F.col(weight_col).alias("_w")
     )
     vec = VectorAssembler(inputCols=coding.names, outputCol="_x").transform(rows)
     model = DecisionTreeClassifier(
@@ -162,7 +173,8 @@ def tree_fit(
         rl, nl = prune(t.left)
         rr, nr = prune(t.right)
         sub, leaves = rl + rr, nl + nr
-        if (t.risk - sub) / (leaves - 1) < cp * root_risk:
+        # On ties the smaller tree; the margin is for rounding in the weights' sums.
+        if t.risk - sub <= (cp * (leaves - 1) + 1e-9) * root_risk:
             t.left = t.right = None
             return t.risk, 1
         return sub, leaves
@@ -195,10 +207,7 @@ def tree_score(root: Node, coding: FeatureCoding) -> Column:
     def expr(t: Node) -> Column:
         if t.is_leaf:
             return F.lit(t.p_bad)
-        x = coding.column(coding.names[t.feature])
-        go_left = x <= F.lit(t.threshold)
-        if t.left.raw_count >= t.right.raw_count:
-            go_left = x.isNull() | go_left
+        go_left = coding.placed(coding.names[t.feature]) <= F.lit(t.threshold)
         # Each child appears once, so the expression grows with the tree, not 2^depth.
         return F.when(go_left, expr(t.left)).otherwise(expr(t.right))
 

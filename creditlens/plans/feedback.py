@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators import sentiment, text
-from creditlens.session import new_work_path, small_table, spread
+from creditlens.session import small_table, spread, written
 from creditlens.sources import read_table
 
 TERM_MIN_COUNT = 5
@@ -52,13 +52,13 @@ def feedback_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lines(spark, data_dir).select("line_no", clean(F.col("text")).alias("text"))
 
 
-def tokens_of(lines: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of cleaned ``lines`` without long-list stop words."""
+def tokens_of(lines: DataFrame, spark: SparkSession, data_dir: str, key: str = "line_no") -> DataFrame:
+    """``key, pos, word``: tokens of cleaned ``lines`` without long-list stop words."""
     clean = cleaner(spark, data_dir)
-    cleaned = lines.select("line_no", clean(F.col("text")).alias("text"))
+    cleaned = lines.select(key, clean(F.col("text")).alias("text"))
     stop = read_table(spark, data_dir, "stop_words")
-    return text.drop_stop_tokens(text.tokenize(cleaned, "line_no", "text"), text.word_list(stop, "long")).select(
-        "line_no", "pos", "word"
+    return text.drop_stop_tokens(text.tokenize(cleaned, key, "text"), text.word_list(stop, "long")).select(
+        key, "pos", "word"
     )
 
 
@@ -75,13 +75,12 @@ def feedback_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def feedback_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent terms (more than five occurrences), the top twenty with ties at the cut.
 
-    The term counts are written to the shared folder once: the report reads
-    them twice (the cut-off, then the terms at or above it), and the written
-    table spares the second read the cleaning and the token shuffle.
+    The token table is written to the shared folder (``feedback_tokens-...``) for other
+    uses of the tokens, and the terms are counted from it.  The counts are written too,
+    as the report reads them twice: for the cut-off, then for the terms at or above it.
     """
-    counts_path = new_work_path(spark, "feedback_word_counts")
-    feedback_word_counts(spark, data_dir).write.parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
+    tokens = written(feedback_tokens(spark, data_dir), "feedback_tokens")
+    counts = written(text.word_counts(tokens), "feedback_word_counts")
     return text.top_with_ties(counts, TERM_TOP_K, above=TERM_MIN_COUNT)
 
 
@@ -90,31 +89,23 @@ def feedback_cloud_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.cloud_terms(feedback_word_counts(spark, data_dir), CLOUD_MIN_FREQ, CLOUD_MAX_WORDS)
 
 
-def scores_of(lines: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    lex = read_table(spark, data_dir, "emotion_lexicon")
-    return sentiment.emotion_scores(lines, "line_no", "text", lex)
+def scored(lines: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment.with_emotions(lines, "text", read_table(spark, data_dir, "emotion_lexicon"))
 
 
 def comment_emotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw comment with its eight emotion and two polarity counts."""
-    lines = _lines(spark, data_dir).select("line_no", "text")
-    return sentiment.attach_emotions(lines, scores_of(lines, spark, data_dir), "line_no").select(
-        "line_no", "text", *sentiment.SENTIMENTS
-    )
+    return scored(_lines(spark, data_dir).select("line_no", "text"), spark, data_dir)
 
 
 def feedback_daily_emotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of ``received_at`` (session time zone): lines received and their ten summed counts.
 
-    The trend behind the emotion report.  Per-line scores are joined back to
-    the line's day and summed; the aggregate combines partially per task, so
+    The trend behind the emotion report.  The aggregate combines partially per task, so
     a day holding a large share of the lines is reduced before the shuffle.
     """
-    lines = _lines(spark, data_dir).select("line_no", "text", F.to_date("received_at").alias("day"))
-    scored = sentiment.attach_emotions(
-        lines.select("line_no", "day"), scores_of(lines.select("line_no", "text"), spark, data_dir), "line_no"
-    )
-    return scored.groupBy("day").agg(
+    lines = _lines(spark, data_dir).select("text", F.to_date("received_at").alias("day"))
+    return scored(lines, spark, data_dir).groupBy("day").agg(
         F.count("*").cast("long").alias("n_lines"),
         *[F.sum(s).cast("long").alias(s) for s in sentiment.SENTIMENTS],
     )
@@ -123,20 +114,19 @@ def feedback_daily_emotions(spark: SparkSession, data_dir: str) -> DataFrame:
 def feedback_emotion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emotion totals over all comments, labelled positive or negative.
 
-    One aggregate over the per-line scores; lines without a lexicon word add
-    nothing, so they need not be joined back.
+    The per-comment scores are written to the shared folder (``comment_emotions-...``)
+    and summed from there.
     """
-    lines = _lines(spark, data_dir).select("line_no", "text")
-    totals = sentiment.emotion_totals(scores_of(lines, spark, data_dir))
-    return sentiment.emotion_polarity(totals)
+    scores = written(comment_emotions(spark, data_dir), "comment_emotions")
+    return sentiment.emotion_polarity(sentiment.emotion_totals(scores))
 
 
 def polarity_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commonest terms of net-positive and net-negative comments, ties at the cut kept."""
-    lines = _lines(spark, data_dir).select("line_no", "text")
-    pol = sentiment.line_polarity(scores_of(lines, spark, data_dir), "line_no")
-    toks = tokens_of(lines, spark, data_dir)
-    counts = toks.join(pol, "line_no").groupBy("polarity", "word").agg(F.count("*").cast("long").alias("n"))
+    lines = scored(_lines(spark, data_dir).select("text"), spark, data_dir)
+    sided = lines.select("text", sentiment.net_polarity().alias("polarity")).where("polarity IS NOT NULL")
+    tokens = tokens_of(sided, spark, data_dir, key="polarity")
+    counts = tokens.groupBy("polarity", "word").agg(F.count("*").cast("long").alias("n"))
     return text.top_with_ties_by(counts, "polarity", POLARITY_TOP_K).select("polarity", "word", "n")
 
 

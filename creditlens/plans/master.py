@@ -11,11 +11,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditlens.functions.codes import CODE_LABELS, DEBTINC_EDGES, DEBTINC_LABELS
 from creditlens.operators import prepare, profile
-from creditlens.session import new_work_path
-from creditlens.sources import SCHEMAS, missing_columns, read_table
+from creditlens.session import written
+from creditlens.sources import SCHEMAS, read_csv_table, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +36,31 @@ NUMERIC_MEASURES = ["debtinc", "creddebt", "othdebt", "emp", "address"]
 DEBT_MEASURES = ["debtinc", "creddebt", "othdebt"]
 
 
-def load_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three extracts with declared schemas; missing expected columns are logged."""
+def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A headed CSV extract with its declared types; columns are found by normalised name."""
+    header = spark.read.option("header", True).csv(path)
+    names = prepare.normalize_column_names(header).columns
+    types = {f.name: f.dataType for f in SCHEMAS[name].fields}
+    fields = [T.StructField(raw, types.get(n, T.StringType())) for raw, n in zip(header.columns, names, strict=True)]
+    return prepare.normalize_column_names(read_csv_table(spark, path, T.StructType(fields)))
+
+
+def load_extracts(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> dict[str, DataFrame]:
+    """The three extracts with declared columns, from ``<name>.parquet`` or ``<name>.csv``.
+
+    Expected columns that a file lacks are logged by name and are NULL.
+    """
     out = {}
     for name in EXTRACTS:
-        df = read_table(spark, data_dir, name)
-        gone = missing_columns(df, SCHEMAS[name].fieldNames())
+        expected = SCHEMAS[name].fieldNames()
+        if file_format == "csv":
+            found, gone = prepare.select_columns(read_csv_extract(spark, f"{data_dir}/{name}.csv", name), expected)
+            absent = [F.lit(None).cast(SCHEMAS[name][c].dataType).alias(c) for c in gone]
+            df = found.select("*", *absent).select(*expected)
+        else:
+            # The declared schema fills absent columns with NULL, so the file's own one is asked.
+            _, gone = prepare.select_columns(spark.read.parquet(table_path(data_dir, name)), expected)
+            df = read_table(spark, data_dir, name)
         if gone:
             log.warning("%s lacks expected columns %s", name, gone)
         out[name] = df
@@ -67,9 +87,9 @@ def clean(merged_df: DataFrame) -> DataFrame:
     return df.select(*MASTER_COLUMNS)
 
 
-def master(spark: SparkSession, data_dir: str) -> DataFrame:
+def master(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
     """The cleaned, decoded master table as a lazy plan (no write)."""
-    return clean(merged(load_extracts(spark, data_dir)))
+    return clean(merged(load_extracts(spark, data_dir, file_format)))
 
 
 # ---------------------------------------------------------------- named jobs
@@ -86,15 +106,13 @@ def customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged(load_extracts(spark, data_dir))
 
 
-def credit_master_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_master_build(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
     """Build the master table, write it to the shared folder and return the written table.
 
     Writing cuts the lineage: readers of the returned DataFrame scan Parquet
     instead of replaying the dedup and both joins.
     """
-    path = new_work_path(spark, "credit_master")
-    master(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    return written(master(spark, data_dir, file_format), "credit_master")
 
 
 def cleaning_attrition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.rates import pct_half_even_sql
 from creditlens.operators import prepare, profile, segments
 from creditlens.plans.master import DEBT_MEASURES, MASTER_SQL, NUMERIC_MEASURES, master
+from creditlens.session import written
 
 # The ten attributes of the risk profile, in report order.
 PROFILE_VARIABLES = [
@@ -55,11 +56,16 @@ def branch_zone_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_zones"),
         F.min("bad_rate").alias("min_rate"),
         F.max("bad_rate").alias("max_rate"),
-    ).withColumn("spread", F.col("max_rate") - F.col("min_rate"))
+    ).withColumn("spread", _spread(F.col("min_rate"), F.col("max_rate")))
     # One row per branch, so a global window over them is small.
     return per_branch.withColumn("rank", F.rank().over(Window.orderBy(F.desc("spread"))).cast("int"))
 
 
+def _spread(low: Column, high: Column) -> Column:
+    """Difference of two rates of two decimals, in whole hundredths so that equal spreads tie."""
+    return (F.round(high * 100) - F.round(low * 100)) / 100
+
+
 def portfolio_bad_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall default percentage."""
     return segments.bad_rate_overall(master(spark, data_dir))
@@ -72,22 +78,17 @@ def default_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_segment_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone by marital status and zone by child status; a NULL label counts as not bad."""
-    m = master(spark, data_dir)
-    grids = [("zone_ms", "ms"), ("zone_child", "child")]
-    out = None
-    for name, col in grids:
-        g = segments.bad_rate_grid(m, "zone", col).select(
-            F.lit(name).alias("grid"), "zone", F.col(col).alias("level"), "total", "n_bad", "bad_rate"
-        )
-        out = g if out is None else out.unionByName(g)
-    return out
+    m = master(spark, data_dir).select("zone", "bad", F.col("ms").alias("zone_ms"), F.col("child").alias("zone_child"))
+    # Each row counts in both grids, so both come from one pass.
+    cells = m.unpivot(["zone", "bad"], ["zone_ms", "zone_child"], "grid", "level")
+    return segments.bad_rate_by(cells, ["grid", "zone", "level"], skip_null_labels=True)
 
 
 def risk_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributes ranked by the spread between their highest and lowest default rate."""
     report = default_rate_report(spark, data_dir).where(F.col("bad_rate").isNotNull())
     spread = report.groupBy("variable").agg(
-        (F.max("bad_rate") - F.min("bad_rate")).alias("spread")
+        _spread(F.min("bad_rate"), F.max("bad_rate")).alias("spread")
     )
     # At most one row per profiled attribute, so a global window is tiny here.
     return spread.withColumn(
@@ -129,12 +130,14 @@ def debt_box_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def debt_box_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics with approximate quartiles and exact whiskers for those fences."""
-    return segments.box_stats(master(spark, data_dir), DEBT_MEASURES, approx_accuracy=APPROX_ACCURACY)
+    measures = written(master(spark, data_dir).select(*DEBT_MEASURES), "debt_measures")
+    return segments.box_stats(measures, DEBT_MEASURES, approx_accuracy=APPROX_ACCURACY)
 
 
 def debt_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows whose debt measures lie beyond the box-plot fences (for review)."""
-    return segments.iqr_outliers(master(spark, data_dir), "custid", DEBT_MEASURES)
+    measures = written(master(spark, data_dir).select("custid", *DEBT_MEASURES), "debt_measures")
+    return segments.iqr_outliers(measures, "custid", DEBT_MEASURES)
 
 
 # ------------------------------------------------- DuckDB reference queries
@@ -158,7 +161,7 @@ ZONE_BRANCH_DEFAULT_RATES_SQL = _rates_sql("zone, branch")
 BRANCH_ZONE_RATE_SPREAD_SQL = f"""
 with r as ({ZONE_BRANCH_DEFAULT_RATES_SQL}),
 s as (select branch, count(*)::bigint as n_zones, min(bad_rate) as min_rate, max(bad_rate) as max_rate,
-             max(bad_rate) - min(bad_rate) as spread
+             (round(max(bad_rate) * 100) - round(min(bad_rate) * 100)) / 100 as spread
       from r where bad_rate is not null group by branch)
 select *, (rank() over (order by spread desc))::int as rank from s
 """
@@ -193,7 +196,7 @@ select grid, zone, level, total, n_bad, {_RATE} as bad_rate from (
 
 RISK_FACTOR_RANKING_SQL = f"""
 with r as ({DEFAULT_RATE_REPORT_SQL}),
-s as (select variable, max(bad_rate) - min(bad_rate) as spread from r
+s as (select variable, (round(max(bad_rate) * 100) - round(min(bad_rate) * 100)) / 100 as spread from r
       where bad_rate is not null group by variable)
 select variable, spread, (rank() over (order by spread desc))::int as rank from s
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -31,6 +32,15 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def lasting_path(spark: SparkSession, label: str, data_dir: str) -> str:
+    """A path under the shared folder that stays the same for a job and its input folder.
+
+    A later session finds it again where ``spark.checkpoint.dir`` is set.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return os.path.join(folder, f"{label}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 

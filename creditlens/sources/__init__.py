@@ -2,10 +2,10 @@
 
 from creditlens.sources.tables import (
     SCHEMAS,
-    missing_columns,
     read_csv_table,
     read_table,
     read_text_lines,
+    table_path,
 )
 
-__all__ = ["SCHEMAS", "missing_columns", "read_csv_table", "read_table", "read_text_lines"]
+__all__ = ["SCHEMAS", "read_csv_table", "read_table", "read_text_lines", "table_path"]

@@ -57,12 +57,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def missing_columns(df: DataFrame, expected: list[str]) -> list[str]:
-    """Expected column names that ``df`` lacks (the check only reports them)."""
-    have = set(df.columns)
-    return [c for c in expected if c not in have]
-
-
 def _blank_to_null(c: str, dtype: T.DataType) -> Column:
     col = F.col(c)
     if isinstance(dtype, T.StringType):

@@ -64,3 +64,21 @@ def test_split_does_not_depend_on_partitioning(spark, odd):
 
     job = scoring.train_test_split
     assert _under_partitions(spark, 1, job, odd) == _under_partitions(spark, 13, job, odd)
+
+
+def test_csv_extracts_build_the_same_master(spark, sf01, tmp_path):
+    for name in master.EXTRACTS:
+        table = spark.read.parquet(f"{sf01}/{name}.parquet").withColumnRenamed("row_ord", "Row Ord")
+        table.write.option("header", True).option("nullValue", "NA").csv(f"{tmp_path}/{name}.csv")
+    got = master.credit_master_build(spark, str(tmp_path), file_format="csv")
+    assert_same(got, duck(sf01), master.CREDIT_MASTER_BUILD_SQL)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_missing_columns_are_reported_by_name(spark, sf01, tmp_path, caplog, file_format):
+    for name in master.EXTRACTS:
+        table = spark.read.parquet(f"{sf01}/{name}.parquet").drop("zone")
+        table.write.option("header", True).format(file_format).save(f"{tmp_path}/{name}.{file_format}")
+    info = master.load_extracts(spark, str(tmp_path), file_format)["customer_info"]
+    assert [r.args for r in caplog.records if r.name == master.__name__] == [("customer_info", ["zone"])]
+    assert info.where("zone IS NOT NULL").isEmpty() and info.where("gender IS NOT NULL").count() > 0

@@ -55,6 +55,47 @@ def test_tree_segments_are_consistent(spark, sf01):
         assert r["prediction"] == int(r["p_bad"] > 0.5)
 
 
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_tree_rules_describe_their_nodes(spark, request, which):
+    split = models.split_table(spark, request.getfixturevalue(which))
+    root, coding = trees.fit_tree(split)
+    train = models.training_rows(split)
+    n = train.count()
+    assert root.raw_count == n and abs(root.p_bad - 0.5) < 1e-9
+    nodes = trees.tree.tree_nodes(spark, root, coding).collect()
+    found = train.agg(*[F.count_if(F.expr(r["rule"] or "true")) for r in nodes]).first()
+    assert [round(r["share"] * n) for r in nodes] == list(found)
+
+
+def test_tree_places_missing_values(spark):
+    # Rows made up for the test: only those without a value are bad.
+    rows = [(None, 1, 1.0)] * 30 + [(float(i), 0, 1.0) for i in range(30)]
+    df = spark.createDataFrame(rows, "x double, bad int, w double")
+    coding = trees.tree.FeatureCoding(["x"], [])
+    root = trees.tree.tree_fit(df, "bad", coding, "w")
+    assert {r["rule"] for r in trees.tree.tree_nodes(spark, root, coding).collect()} == {"", "x IS NULL", "x IS NOT NULL"}
+    scores = df.select("bad", trees.tree.tree_score(root, coding).alias("score")).distinct().collect()
+    assert {tuple(r) for r in scores} == {(1, 1.0), (0, 0.0)}
+
+
+def test_high_risk_customers_are_the_top_of_the_holdout(spark, sf01):
+    from creditlens.operators import evaluate
+
+    s = models.scores_for(models.split_table(spark, sf01), models=(3,))
+    cut = evaluate.best_threshold(evaluate.roc_points(s.where("split = 'train'"), "bad", "score")).first()["threshold"]
+    best = s.where("split = 'test'").toPandas().groupby("custid", dropna=False).score.max()
+    want = sorted(((-v, k) for k, v in best.items() if v > cut))[:100]
+    got = models.high_risk_customers(spark, sf01).orderBy("rank").collect()
+    assert [(r["rank"], r["custid"]) for r in got] == [(i + 1, k) for i, (_, k) in enumerate(want)]
+
+
+def test_spread_ranks_tie_on_equal_hundredths(spark):
+    from creditlens.plans.risk import _spread
+
+    df = spark.createDataFrame([(10.2, 12.5), (3.0, 5.3)], "low double, high double")
+    assert df.select(_spread(F.col("low"), F.col("high"))).distinct().count() == 1
+
+
 def test_auc_matches_brute_force_on_model_scores(spark, sf01):
     from creditlens.operators import evaluate
 

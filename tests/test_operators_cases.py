@@ -34,6 +34,23 @@ def test_code_filters_keep_null_only_for_vehicle(spark):
     assert sorted(out.collect(), key=str) == sorted([(None, 1), (2, 2)], key=str)
 
 
+def test_rows_without_a_key_match_each_other_in_many_parts(spark):
+    first = spark.createDataFrame([(None, "a"), (1, "b"), (2, "c")], "k long, x string")
+    infos = spark.createDataFrame([(None, i) for i in range(200)] + [(1, 7)], "k long, y int")
+    profiles = spark.createDataFrame([(None, i) for i in range(3)] + [(1, 8), (1, 9)], "k long, z int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        rows = prepare.merge_on_key(first, [infos, profiles], "k").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before[0])
+        spark.conf.set("spark.sql.adaptive.enabled", before[1])
+    want = [(None, "a", y, z) for y in range(200) for z in range(3)] + [(1, "b", 7, 8), (1, "b", 7, 9)]
+    assert sorted((r[:4] for r in rows), key=str) == sorted(want, key=str)
+    assert len({r["task"] for r in rows if r["k"] is None}) > 3
+
+
 def test_decoding_keeps_unmapped_codes_and_nulls(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (None,)], "ms int")
     got = [r[0] for r in prepare.decode_categories(df, {"ms": ("Single", "Married")}).collect()]
@@ -93,6 +110,18 @@ def test_tied_best_thresholds_take_the_lowest(spark):
     assert abs(best["threshold"] - 0.2) < 1e-12
 
 
+def test_best_threshold_is_exact_for_very_large_counts(spark):
+    # Points made up for the test: the first two are equally far from the corner, the third
+    # is farther by one row in 10^11.
+    n = 10**11
+    rows = [(0.7, n - 3, 4, n - 4, 3), (0.2, n - 4, 3, n - 3, 4), (0.1, n - 4, 4, n - 4, 4)]
+    far = [(t, tp - n // 2, fp + n // 2, tn - n // 2, fn + n // 2) for t, tp, fp, tn, fn in rows]
+    for points in (rows, far):
+        df = spark.createDataFrame(points, "threshold double, tp long, fp long, tn long, fn long")
+        df = df.selectExpr("*", "tp / (tp + fn) as sensitivity", "tn / (tn + fp) as specificity")
+        assert evaluate.best_threshold(df).first()["threshold"] == 0.2
+
+
 def test_auc_survives_increasing_transform(spark):
     rng = np.random.default_rng(7)
     rows = [(int(b), float(s)) for b, s in zip(rng.integers(0, 2, 400), rng.normal(size=400))]
@@ -158,14 +187,25 @@ def test_run_lookups_equal_one_regex_per_entry(spark):
     pairs = [("can't", "cannot"), ("won't", "will not"), ("i'm", "i am"), ("y'all", "you all"),
              ("o'clock", "of the clock"), ("ma'am", "madam")]
     got = df.select(text.expand_contractions(F.col("t"), pairs)).collect()
-    want = df.select(text._expand_by_patterns(F.col("t"), pairs)).collect()
-    assert got == want
+    one_by_one = F.col("t")
+    for short, long in pairs:
+        whole = rx.CONTRACTION_EDGE_BEFORE + "(?i:" + short + ")" + rx.CONTRACTION_EDGE_AFTER
+        one_by_one = F.regexp_replace(one_by_one, whole, long)
+    assert got == df.select(one_by_one).collect()
     words = ["the", "a", "an", "café", "b", "don't", "a b", "end"]
     got = df.select(text.remove_words(F.col("t"), words)).collect()
     want = df.select(F.regexp_replace("t", rx.whole_words_pattern(words), "")).collect()
     assert got == want
 
 
+def test_contractions_with_other_characters_leave_the_rest_alone(spark):
+    # Sentences made up for the test; the expansion of can't holds another contraction.
+    df = spark.createDataFrame([("I can't go W/O it, xw/o; a.k.a. can't/w/o",)], "t string")
+    pairs = [("can't", "shan't not"), ("shan't", "shall not"), ("w/o", "without"), ("a.k.a.", "also")]
+    got = df.select(text.expand_contractions(F.col("t"), pairs)).collect()[0][0]
+    assert got == "I shan't not go without it, xw/o; also shan't not/without"
+
+
 def test_exact_quantiles_match_linear_interpolation(spark):
     # Groups made up for the test: ties, a NULL group key, one-row and
     # two-row groups, negative values and a wide spread.
@@ -215,7 +255,8 @@ def test_emotion_counts_distinct_words_once(spark):
 
     lines = spark.createDataFrame([(1, "not glad glad"), (2, "")], "line_no long, text string")
     lex = spark.createDataFrame([("glad", "joy"), ("glad", "positive")], "word string, sentiment string")
-    out = sentiment.attach_emotions(lines, sentiment.emotion_scores(lines, "line_no", "text", lex), "line_no")
+    out = sentiment.with_emotions(lines, "text", lex)
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
     r = {x["line_no"]: x for x in out.collect()}
     assert r[1]["joy"] == 1 and r[1]["positive"] == 1 and r[1]["anger"] == 0
     assert all(r[2][s] == 0 for s in sentiment.SENTIMENTS)

@@ -65,3 +65,15 @@ def test_stream_path_reads_a_folder_table(spark, sf01):
     assert spark.table("folder_table_rows").collect()[0][0] == lines.count()
     shutil.rmtree(folder)
     shutil.rmtree(state)
+
+
+def test_stream_jobs_count_lines_that_arrive_later_once(spark, sf01, tmp_path):
+    for name in ("contraction_map", "stop_words", "emotion_lexicon"):
+        read_table(spark, sf01, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    lines = read_table(spark, sf01, "feedback_lines")
+    for part in range(2):
+        lines.where(lines.line_no % 2 == part).write.mode("append").parquet(f"{tmp_path}/feedback_lines.parquet")
+        words = stream.feedback_word_counts_stream(spark, str(tmp_path))
+        emotions = stream.feedback_emotions_stream(spark, str(tmp_path))
+    assert normalise(words.collect()) == normalise(feedback.feedback_word_counts(spark, sf01).collect())
+    assert normalise(emotions.collect()) == normalise(feedback.feedback_emotion_report(spark, sf01).collect())
