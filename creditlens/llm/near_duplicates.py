@@ -17,6 +17,8 @@ repeat an id each get a row.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,8 +33,6 @@ BANDS = 28
 BAND_BINS = 4
 #: Buckets of up to so many texts compare all their pairs.
 SMALL = 8
-#: Further centres that a bucket gets at most while they still find links.
-MORE_CENTRES = 20
 #: Words in a shingle and the least similarity in percent, where a caller names none.
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -182,7 +182,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
     links = written(_confirmed(_candidates(members, percent), documents, shingle_words, percent), "links")
     roots = connect(links)
-    for turn in range(MORE_CENTRES):
+    for turn in count():
         more = written(_confirmed(_left_over(members, roots, turn, percent), documents, shingle_words, percent), "links")
         if more.isEmpty():
             break
