@@ -33,6 +33,8 @@ BANDS = 28
 BAND_BINS = 4
 #: Buckets of up to so many texts compare all their pairs.
 SMALL = 8
+#: Further centres that a larger bucket gets in one turn; turns go on while they find links.
+CENTRES = 8
 #: Words in a shingle and the least similarity in percent, where a caller names none.
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -158,12 +160,13 @@ def _candidates(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _left_over(members: DataFrame, roots: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs across components in larger buckets, each text with the bucket's next centre."""
+    """Pairs across components in larger buckets, each text with the bucket's next centres: one
+    at first, and up to `CENTRES` where earlier turns kept finding links."""
     many = members.where(f"members > {SMALL}").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     many = many.select("bucket", F.struct("doc_id", "size", F.coalesce("root", "doc_id").alias("root")).alias("x"))
-    split = many.groupBy("bucket").agg(
-        F.min("x.root").alias("low"), F.max("x.root").alias("high"), F.max(F.struct(F.xxhash64("x.doc_id", "bucket", F.lit(turn)), "x"))["x"].alias("y")
-    ).where("low < high")
+    drawn = [F.max(F.struct(F.xxhash64("x.doc_id", "bucket", F.lit(turn), F.lit(n)), "x"))["x"] for n in range(min(2**turn, CENTRES))]
+    split = many.groupBy("bucket").agg(F.min("x.root").alias("low"), F.max("x.root").alias("high"), F.array(*drawn).alias("centres"))
+    split = split.where("low < high").select("bucket", F.explode(F.array_distinct("centres")).alias("y"))
     crossing = many.join(split, "bucket").where("x.root != y.root").where(_fitting(percent))
     return crossing.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
@@ -186,8 +189,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         more = written(_confirmed(_left_over(members, roots, turn, percent), documents, shingle_words, percent), "links")
         if more.isEmpty():
             break
-        links = links.union(more)
-        roots = connect(links)
+        roots = connect(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     groups = texts.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("set_key", F.coalesce("root", "doc_id").alias("root"))
     found = sketched.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
