@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,11 +58,17 @@ def bad_rate_profile(
     return bad_rate_by(long, ["variable", "level"], label, skip_null_labels)
 
 
-def bad_rate_grid(
-    df: DataFrame, row: str, col: str, label: str = "bad", skip_null_labels: bool = True
+def bad_rate_grids(
+    df: DataFrame, row: str, grids: Mapping[str, str], label: str = "bad", skip_null_labels: bool = True
 ) -> DataFrame:
-    """``row, col, total, n_bad, bad_rate`` for each observed pair (heatmap cells)."""
-    return bad_rate_by(df, [row, col], label, skip_null_labels)
+    """``grid, row, level, total, n_bad, bad_rate`` for each observed pair (heatmap cells).
+
+    ``grids`` names the column that each grid sets against ``row``. Each row counts in
+    every grid, so all grids come from one pass.
+    """
+    wide = df.select(row, label, *[F.col(col).alias(grid) for grid, col in grids.items()])
+    cells = wide.unpivot([row, label], list(grids), "grid", "level")
+    return bad_rate_by(cells, ["grid", row, "level"], label, skip_null_labels)
 
 
 def _hist(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -78,10 +78,7 @@ def default_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_segment_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone by marital status and zone by child status; a NULL label counts as not bad."""
-    m = master(spark, data_dir).select("zone", "bad", F.col("ms").alias("zone_ms"), F.col("child").alias("zone_child"))
-    # Each row counts in both grids, so both come from one pass.
-    cells = m.unpivot(["zone", "bad"], ["zone_ms", "zone_child"], "grid", "level")
-    return segments.bad_rate_by(cells, ["grid", "zone", "level"], skip_null_labels=True)
+    return segments.bad_rate_grids(master(spark, data_dir), "zone", {"zone_ms": "ms", "zone_child": "child"})
 
 
 def risk_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
