@@ -136,3 +136,23 @@ def test_logit_calibration_covers_the_holdout(spark, sf01):
     s = models.scores_for(split, models=(3,)).where("split = 'test' and score is not null")
     assert sum(r["n"] for r in cal) == s.count()
     assert all(1 <= r["bin"] <= 10 for r in cal)
+
+
+def test_vote_deciles_keep_equal_scores_together(spark):
+    # Scores and labels made up for the test.
+    votes = [0.0] * 7 + [0.2] * 2 + [0.4] * 6 + [0.8] * 4 + [1.0]
+    df = spark.createDataFrame([(v, i % 2) for i, v in enumerate(votes)], "score double, bad int")
+    got = {r["decile"]: r for r in trees.vote_deciles(df).collect()}
+    want = {}
+    for i, v in enumerate(votes):
+        want.setdefault(1 + 10 * sum(x < v for x in votes) // len(votes), []).append((v, i % 2))
+    assert set(got) == set(want)
+    for decile, rows in want.items():
+        r, scores = got[decile], [v for v, _ in rows]
+        assert (r["n"], r["n_bad"], r["min_score"], r["max_score"]) == (len(rows), sum(b for _, b in rows), min(scores), max(scores))
+        assert abs(r["mean_score"] - sum(scores) / len(rows)) < 1e-12
+
+
+def test_forest_calibration_covers_the_holdout(spark, sf01):
+    rows = trees.forest_calibration(spark, sf01).orderBy("decile").collect()
+    assert rows[0]["decile"] == 1 and all(a["max_score"] < b["min_score"] for a, b in zip(rows, rows[1:]))
