@@ -6,11 +6,11 @@ MinHash bands of one row each keep, for every seed, the shingle of a window (or
 seeded hash is smallest; a window retrieves the notices with which it shares a band. A notice makes
 up more than a quarter of its window, so BANDS bands miss it with a probability below 0.75 ** BANDS,
 one in ten thousand. Retrieved notices are then checked exactly: the share of a notice's shingles that
-the window has.
+the window has, and the words that tell the license from its relatives (a version, NonCommercial, Lesser).
 
 A band's value is one of the window's own shingles. So texts and windows without any value of the
 notices' bands cannot collide, and are passed over before their bands are computed. Texts without any
-of a few words that the notices cannot do without are passed over before they are cut into words.
+of a few of the telling words are passed over before they are cut into words.
 
 Null and empty texts have no notices. Repeated rows each get the same result. A notice that occurs
 in several windows is listed once, with its highest share.
@@ -18,7 +18,9 @@ in several windows is listed once, with its highest share.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
+from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
@@ -29,29 +31,43 @@ SHINGLE = 3
 BANDS = 32
 LEAST_PERCENT = 80
 
-#: Public notices by SPDX identifier (or a plain name where there is none).
+#: Public notices by SPDX identifier (or a plain name where there is none), one a line. The words in
+#: brackets tell a license from its relatives: a text must have them in a row.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "Apache-2.0 header": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    "MIT": "Released under the MIT License",
-    "MIT permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "BSD conditions": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "all rights reserved": "All rights reserved",
+    "Apache-2.0": "Licensed under the [Apache License, Version 2.0]",
+    "Apache-2.0 header": "you may not use this file except in compliance with the License. You may obtain a [copy of the License at]",
+    "GPL-3.0": "This work is licensed under the [GNU General Public License, version 3]",
+    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU General Public License]",
+    "MIT": "Released under the [MIT License]",
+    "MIT permission": "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software",
+    "BSD conditions": "[Redistribution and use in source and binary forms], with or without modification, are permitted",
+    "CC-BY-NC-4.0": "Licensed under [CC BY-NC 4.0]",
+    "CC-BY-4.0": "This work is licensed under a [Creative Commons Attribution 4.0 International] License",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]",
+    "all rights reserved": "[All rights reserved]",
 }
 
 
+class Template(NamedTuple):
+    name: str
+    text: str
+    #: A pattern for the words, parted by single spaces, that a text must have in a row.
+    telling: str
+
+
 class Notice(NamedTuple):
     name: str
-    words: list[str]
+    telling: str
     shingles: list[int]
     bands: list[int]
 
 
+def templates(notices: dict[str, str] = NOTICES) -> list[Template]:
+    """A template of each line of the notices."""
+    lines = [(name, line) for name, own in notices.items() for line in own.split("\n")]
+    return [Template(name, line, " ".join(re.findall(r"\w+", line[line.index("[") : line.index("]")].lower()))) for name, line in lines]
+
+
 def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
@@ -76,61 +92,65 @@ def _bands(hashes: Column) -> Column:
     return F.array(*map(smallest, range(BANDS)))
 
 
-def read_notices(spark: SparkSession, notices: dict[str, str]) -> list[Notice]:
-    """Hash the notices with the same expressions as the texts."""
-    table = spark.createDataFrame(list(notices.items()), "name string, text string").select("name", words(F.col("text")).alias("words"))
-    table = table.withColumn("hashes", F.array_distinct(shingles(F.col("words")))).where("size(hashes) > 0")
-    return [Notice(*row) for row in table.select("name", "words", "hashes", _bands(F.col("hashes"))).collect()]
+def read_notices(spark: SparkSession, known: list[Template]) -> list[Notice]:
+    """Hash the templates with the same expressions as the texts."""
+    table = spark.createDataFrame(known, "name string, text string, telling string")
+    table = table.withColumn("hashes", F.array_distinct(shingles(words(F.col("text"))))).where("size(hashes) > 0")
+    return [Notice(*row) for row in table.select("name", "telling", "hashes", F.array_distinct(_bands(F.col("hashes")))).collect()]
 
 
 def anchor_words(notices: list[Notice]) -> list[str]:
-    """Words of which a text must have one to hold LEAST_PERCENT of any notice's shingles.
-
-    Long words are taken first. A text without a notice's anchors lacks too many of its shingles.
-    """
-    anchors: set[str] = set()
-    for notice in notices:
-        runs = [notice.words[i : i + SHINGLE] for i in range(len(notice.words) - SHINGLE + 1)]
-        for word in sorted(set(notice.words), key=lambda word: (-len(word), word)):
-            if 100 * sum(anchors.isdisjoint(run) for run in runs) < LEAST_PERCENT * len(runs):
-                break
-            anchors.add(word)
-    return sorted(anchors)
+    """Words of which a text must have one to have the telling words of any notice."""
+    left = [set(re.findall(r"\w+", re.sub(r"\(.*?\)\?", " ", notice.telling))) for notice in notices]
+    anchors = []
+    while left:
+        anchors.append(max(sorted(set().union(*left)), key=lambda word: (sum(word in own for own in left) * (len(word) > 3), len(word))))
+        left = [own for own in left if anchors[-1] not in own]
+    return anchors
 
 
-def _longs(values: list[int]) -> Column:
-    return F.array(*map(F.lit, values)).cast("array<bigint>")
+def _longs(values: Iterable[int]) -> Column:
+    """One literal, whatever the number of values."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
-def _found(hashes: Column, group: list[Notice], longest: int) -> Column:
+def _found(tokens: Column, hashes: Column, group: list[Notice], longest: int) -> Column:
     """Notices of one length group with the share of their shingles, for each window that has them."""
     values = _longs(sorted({value for notice in group for value in notice.bands}))
-
-    def check(window: Column, bands: Column) -> Column:
-        found = []
-        for name, _, own, keys in group:
-            collides = reduce(Column.__or__, (F.get(bands, F.lit(n)) == value for n, value in enumerate(keys)))
-            percent = F.floor(100 * F.size(F.array_intersect(_longs(own), window)) / len(own)).cast("int")
-            found.append(F.when(collides, F.struct(F.lit(name).alias("name"), percent.alias("percent"))))
-        return F.filter(F.array(*found), lambda one: one["percent"] >= LEAST_PERCENT)
-
-    windows = F.transform(F.sequence(F.lit(1), F.size(hashes), F.lit(longest)), lambda start: F.slice(hashes, start, 2 * longest))
-    banded = F.transform(F.filter(windows, lambda w: F.arrays_overlap(w, values)), lambda w: F.struct(w.alias("window"), _bands(w).alias("bands")))
-    found = F.flatten(F.transform(banded, lambda one: check(one["window"], one["bands"])))
+    table = F.array(*(
+        F.struct(F.lit(name).alias("name"), F.lit(f"(^| ){telling}( |$)").alias("telling"), _longs(own).alias("shingles"), _longs(bands).alias("bands"))
+        for name, telling, own, bands in group
+    ))
+
+    def window(start: Column) -> Column:
+        return F.slice(hashes, start, 2 * longest)
+
+    def check(start: Column, bands: Column) -> Column:
+        def share(notice: Column) -> Column:
+            return F.floor(100 * F.size(F.array_intersect(notice["shingles"], window(start))) / F.size(notice["shingles"])).cast("int")
+
+        text = F.concat_ws(" ", F.slice(tokens, start, 2 * longest + SHINGLE - 1))
+        told = F.filter(table, lambda notice: F.arrays_overlap(notice["bands"], bands) & F.regexp_like(text, notice["telling"]))
+        rated = F.transform(told, lambda notice: F.struct(notice["name"].alias("name"), share(notice).alias("percent")))
+        return F.filter(rated, lambda one: one["percent"] >= LEAST_PERCENT)
+
+    starts = F.filter(F.sequence(F.lit(1), F.size(hashes), F.lit(longest)), lambda start: F.arrays_overlap(window(start), values))
+    banded = F.transform(starts, lambda start: F.struct(start.alias("start"), _bands(window(start)).alias("bands")))
+    found = F.flatten(F.transform(banded, lambda one: check(one["start"], one["bands"])))
     return F.when(F.arrays_overlap(hashes, values), found)
 
 
-def find_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES, text: str = "text") -> DataFrame:
+def find_licenses(documents: DataFrame, known: list[Template] | None = None, text: str = "text") -> DataFrame:
     """Add `licenses`, the notices found (name, percent) by name; a column of that name is replaced."""
-    known = read_notices(documents.sparkSession, notices)
+    notices = read_notices(documents.sparkSession, templates() if known is None else known)
     groups: dict[int, list[Notice]] = defaultdict(list)
-    for notice in known:
+    for notice in notices:
         groups[1 << (len(notice.shingles) - 1).bit_length()].append(notice)
     none = F.array().cast("array<struct<name:string,percent:int>>")
     lower = documents.withColumn("_lower", F.lower(text))
-    possible = reduce(Column.__or__, (F.contains("_lower", F.lit(word)) for word in anchor_words(known)))
+    possible = reduce(Column.__or__, (F.contains("_lower", F.lit(word)) for word in anchor_words(notices)))
     hashed = lower.withColumn("_words", words(F.when(possible, F.col("_lower")))).withColumn("_shingles", shingles(F.col("_words")))
-    found = [F.coalesce(_found(F.col("_shingles"), group, longest), none) for longest, group in sorted(groups.items())]
+    found = [F.coalesce(_found(F.col("_words"), F.col("_shingles"), group, longest), none) for longest, group in sorted(groups.items())]
     every = hashed.withColumn("_found", F.concat(none, *found))
 
     def best(name: Column) -> Column:
