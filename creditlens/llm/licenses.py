@@ -27,26 +27,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.llm.license_notices import NOTICES, full_texts
+
 SHINGLE = 3
 BANDS = 32
 LEAST_PERCENT = 80
 
-#: Public notices by SPDX identifier (or a plain name where there is none), one a line. The words in
-#: brackets tell a license from its relatives: a text must have them in a row.
-NOTICES = {
-    "Apache-2.0": "Licensed under the [Apache License, Version 2.0]",
-    "Apache-2.0 header": "you may not use this file except in compliance with the License. You may obtain a [copy of the License at]",
-    "GPL-3.0": "This work is licensed under the [GNU General Public License, version 3]",
-    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU General Public License]",
-    "MIT": "Released under the [MIT License]",
-    "MIT permission": "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software",
-    "BSD conditions": "[Redistribution and use in source and binary forms], with or without modification, are permitted",
-    "CC-BY-NC-4.0": "Licensed under [CC BY-NC 4.0]",
-    "CC-BY-4.0": "This work is licensed under a [Creative Commons Attribution 4.0 International] License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]",
-    "all rights reserved": "[All rights reserved]",
-}
-
 
 class Template(NamedTuple):
     name: str
@@ -62,10 +48,11 @@ class Notice(NamedTuple):
     bands: list[int]
 
 
-def templates(notices: dict[str, str] = NOTICES) -> list[Template]:
-    """A template of each line of the notices."""
-    lines = [(name, line) for name, own in notices.items() for line in own.split("\n")]
-    return [Template(name, line, " ".join(re.findall(r"\w+", line[line.index("[") : line.index("]")].lower()))) for name, line in lines]
+def templates() -> list[Template]:
+    """A template of each line of the notices and of each full text."""
+    lines = [(name, line) for name, own in NOTICES.items() for line in own.split("\n")]
+    notices = [Template(name, line, " ".join(re.findall(r"\w+", line[line.index("[") : line.index("]")].lower()))) for name, line in lines]
+    return notices + [Template(f"{name} text", *own) for name, own in full_texts().items()]
 
 
 def words(text: Column) -> Column:
@@ -95,8 +82,9 @@ def _bands(hashes: Column) -> Column:
 def read_notices(spark: SparkSession, known: list[Template]) -> list[Notice]:
     """Hash the templates with the same expressions as the texts."""
     table = spark.createDataFrame(known, "name string, text string, telling string")
-    table = table.withColumn("hashes", F.array_distinct(shingles(words(F.col("text"))))).where("size(hashes) > 0")
-    return [Notice(*row) for row in table.select("name", "telling", "hashes", F.array_distinct(_bands(F.col("hashes")))).collect()]
+    table = table.withColumn("words", words(F.col("text"))).withColumn("hashes", F.array_distinct(shingles(F.col("words"))))
+    rows = table.select("name", "telling", "hashes", F.array_distinct(_bands(F.col("hashes")))).collect()
+    return [Notice(*row) for row in rows if row["hashes"]]
 
 
 def anchor_words(notices: list[Notice]) -> list[str]:
@@ -109,18 +97,19 @@ def anchor_words(notices: list[Notice]) -> list[str]:
     return anchors
 
 
-def _longs(values: Iterable[int]) -> Column:
-    """One literal, whatever the number of values."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+def _longs(values: Iterable[int]) -> str:
+    """SQL for one literal, whatever the number of values."""
+    return f"cast(split('{','.join(map(str, values))}', ',') AS array<bigint>)"
 
 
 def _found(tokens: Column, hashes: Column, group: list[Notice], longest: int) -> Column:
     """Notices of one length group with the share of their shingles, for each window that has them."""
-    values = _longs(sorted({value for notice in group for value in notice.bands}))
-    table = F.array(*(
-        F.struct(F.lit(name).alias("name"), F.lit(f"(^| ){telling}( |$)").alias("telling"), _longs(own).alias("shingles"), _longs(bands).alias("bands"))
+    values = F.expr(_longs(sorted({value for notice in group for value in notice.bands})))
+    rows = (
+        f"named_struct('name', '{name}', 'telling', r'(^| ){telling}( |$)', 'shingles', {_longs(own)}, 'bands', {_longs(bands)})"
         for name, telling, own, bands in group
-    ))
+    )
+    table = F.expr(f"array({', '.join(rows)})")
 
     def window(start: Column) -> Column:
         return F.slice(hashes, start, 2 * longest)
