@@ -1,9 +1,10 @@
 """Credentials in whole texts: single patterns, and parts that only count together.
 
 Three patterns stand by themselves: a value assigned to a name such as `password`, an access key
-id, and a long hexadecimal string. Weak candidates (a short key id, a mixed token that could be a
-secret key, an endpoint address) are reported only if a complementary part lies in the same scope:
-a key id with a secret, and an endpoint with both. A scope reaches `SCOPE` characters from a part
+id, and a long hexadecimal string. Weak candidates (a short key id, an assigned user name or other
+identifier, a short assigned secret, a mixed token that could be a secret key, an endpoint address)
+are reported only if a complementary part lies in the same scope: an identifier with a secret, and
+an endpoint with both. The name and password within an address count as such parts. A scope reaches `SCOPE` characters from a part
 to either side. Positions count characters, the end is exclusive.
 
 Null and empty texts have no spans. Repeated rows each get the same result.
@@ -22,7 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 SCOPE = 200
 
 #: Kinds in the order in which spans with the same start are listed.
-KINDS = ("assign", "access", "hex", "key_id", "secret_key", "endpoint")
+KINDS = ("assign", "access", "hex", "key_id", "secret_key", "endpoint", "identifier", "secret")
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I
 )
@@ -30,7 +31,18 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _KEY_ID = re.compile(r"(?<![A-Za-z0-9])A[KS]IA[A-Z0-9]{8,}")
 _SECRET_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?=[^a-z]*[a-z])[A-Za-z0-9+/]{32,}={0,2}")
-_ENDPOINT = re.compile(r"https?://[^\s\"'<>]+")
+#: What follows a name up to and with its value.
+_VALUE = r"""["']?\x20*[:=]\x20*(?:"[^"\n]+"|'[^'\n]+'|[^\s"'<>,;&]+)"""
+_IDENTIFIER = re.compile(
+    r"(?<![a-z])(?:user(?:[_-]?(?:name|id))?|uid|login|e-?mail|(?:client|app|tenant|access[_-]?key)[_-]?id|access[_-]?key|account(?:[_-]?(?:name|id))?)" + _VALUE,
+    re.A | re.I,
+)
+_SECRET = re.compile(r"(?:password|passwd|passphrase|secret|token|api_?key|(?<![a-z])(?:pass|pwd))" + _VALUE, re.A | re.I)
+_LOGIN = re.compile(r"://([^\s/:@\"'<>]+):([^\s/@\"'<>]+)@")
+_ENDPOINT = re.compile(
+    r"""https?://[^\s"'<>]+|(?<![a-z0-9+.-])(?:jdbc:)?[a-z][a-z0-9+.-]*://[^\s"'<>]+|(?<![a-z])(?:host(?:[_-]?name)?|server|endpoint|data\x20source)""" + _VALUE,
+    re.A | re.I,
+)
 
 SPANS = ArrayType(StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType()))
 
@@ -44,6 +56,17 @@ def _near(span: Span, others: list[Span]) -> bool:
     return low < high
 
 
+def _merged(spans: list[Span]) -> list[Span]:
+    """The spans in order, with those that overlap made one."""
+    merged: list[Span] = []
+    for start, end in sorted(spans):
+        if merged and start < merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def _mixed(token: str) -> bool:
     return any(c.isdigit() for c in token) and any(c.isupper() for c in token) and any(c.islower() for c in token)
 
@@ -57,14 +80,20 @@ def find_credentials(text: str) -> list[tuple[str, int, int]]:
         spans["access"] = [m.span() for m in _ACCESS.finditer(text)]
     spans["hex"] = [m.span() for m in _HEX.finditer(text)]
     ids = [m.span() for m in _KEY_ID.finditer(text)] if "IA" in text else []
-    if ids or spans["access"]:
-        known = sorted({*ids, *spans["access"]})
+    logins = list(_LOGIN.finditer(text)) if "://" in text else []
+    named = [m.span() for m in _IDENTIFIER.finditer(text)] if ":" in text or "=" in text else []
+    named += [m.span(1) for m in logins]
+    if ids or named or spans["access"]:
+        known = _merged([*ids, *named, *spans["access"]])
         secrets = [m.span() for m in _SECRET_KEY.finditer(text) if _mixed(m[0])]
-        parts = sorted({*secrets, *spans["assign"], *spans["hex"]}) if secrets or spans["assign"] or spans["hex"] else []
-        parts = [s for n, s in enumerate(parts) if n == 0 or s[0] >= parts[n - 1][1]]
+        assigned = {start for start, _ in spans["assign"]}
+        short = [m.span() for m in _SECRET.finditer(text) if m.start() not in assigned] + [m.span(2) for m in logins]
+        parts = _merged([*secrets, *short, *spans["assign"], *spans["hex"]])
         spans["key_id"] = [s for s in ids if s not in set(spans["access"]) and _near(s, parts)]
+        spans["identifier"] = [s for s in named if _near(s, parts)]
         spans["secret_key"] = [s for s in secrets if _near(s, known)]
-        if parts and "http" in text:
+        spans["secret"] = [s for s in short if _near(s, known)]
+        if parts:
             ends = [m.span() for m in _ENDPOINT.finditer(text)]
             spans["endpoint"] = [s for s in ends if _near(s, known) and _near(s, parts)]
     found = [(start, KINDS.index(kind), end) for kind, own in spans.items() for start, end in own]
