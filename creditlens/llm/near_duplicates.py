@@ -8,7 +8,8 @@ text is paired with a few central texts, those that share the most buckets with
 grow with the rows and not with their square. Pairs are confirmed on full shingle sets.
 
 A bucket whose texts are not all connected after that gets further centres, as long as these find
-new links.
+new links. What is then left in such buckets is joined exactly: two similar sets share one of their
+rarest shingles, so texts of different components that do are compared.
 
 Null texts and texts without words are linked with nothing. A text with fewer words than a shingle
 has one shingle, all its words. Rows without an id are not in the result; rows that
@@ -119,16 +120,20 @@ def _with_sketch(documents: DataFrame, length: int) -> DataFrame:
     return documents.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
+def _shingled(documents: DataFrame, ids: DataFrame, length: int) -> DataFrame:
+    """The shingle sets of the documents with these ids."""
 
     @F.arrow_udf(ArrayType(LongType()))
     def shingles(texts: pa.Array) -> pa.Array:
         found = [shingle_sets(part, length) for part in portions(texts)] or [shingle_sets(texts, length)]
         return pa.concat_arrays([lists(hashes.view(np.int64), sizes) for hashes, sizes in found])
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = documents.join(ends, "doc_id", "left_semi").select("doc_id", shingles("text").alias("shingles"))
+    return documents.join(ids, "doc_id", "left_semi").select("doc_id", shingles("text").alias("shingles"))
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar enough."""
+    sets = _shingled(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), length)
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -171,6 +176,33 @@ def _left_over(members: DataFrame, roots: DataFrame, turn: int, percent: int) ->
     return crossing.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after new links."""
+    return connect(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
+
+
+def _across(members: DataFrame, roots: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """All pairs across components that can be similar, among the texts of larger buckets that are
+    not all connected. Of sets in one order of shingles, here from rare to frequent, similar ones
+    share a shingle among the first, as many as a set may lack and one more."""
+    many = members.where(f"members > {SMALL}").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    many = many.select("bucket", "doc_id", "size", F.coalesce("root", "doc_id").alias("root"))
+    split = many.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    left = written(many.join(split, "bucket", "left_semi").select("doc_id", "size", "root").distinct(), "unconnected")
+    single = written(_shingled(documents, left, length).select("doc_id", F.explode("shingles").alias("shingle")), "shingles")
+    rated = single.join(single.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
+    ordered = rated.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("texts", "shingle"))).alias("ordered"))
+    first = F.slice("ordered", 1, F.expr(f"int(size(ordered) - ceil(size(ordered) * {percent} / 100) + 1)"))
+    rare = ordered.select("doc_id", F.explode(first).alias("one")).where("one.texts > 1").select("doc_id", "one.shingle")
+    rare = written(rare.join(left, "doc_id"), "rare_shingles")
+    held = rare.select("shingle", "root").distinct()
+    met = held.alias("x").join(held.alias("y"), "shingle").where("x.root < y.root").select("shingle", F.col("x.root").alias("low"), F.col("y.root").alias("high"))
+    lower = rare.select("shingle", F.col("root").alias("low"), F.struct("doc_id", "size").alias("x"))
+    higher = rare.select("shingle", F.col("root").alias("high"), F.struct("doc_id", "size").alias("y"))
+    pairs = met.join(lower, ["shingle", "low"]).join(higher, ["shingle", "high"]).where(_fitting(percent))
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Per document (doc_id): the size of its shingle set and `component_id`, the smallest id that
     links of at least `percent` similarity lead to."""
@@ -189,7 +221,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         more = written(_confirmed(_left_over(members, roots, turn, percent), documents, shingle_words, percent), "links")
         if more.isEmpty():
             break
-        roots = connect(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+        roots = _joined(roots, more)
+    rest = written(_across(members, roots, documents, shingle_words, percent), "pairs")
+    more = written(_confirmed(rest, documents, shingle_words, percent), "links")
+    if not more.isEmpty():
+        roots = _joined(roots, more)
 
     groups = texts.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("set_key", F.coalesce("root", "doc_id").alias("root"))
     found = sketched.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
