@@ -23,6 +23,7 @@ from creditlens.llm import (
     quality_network,
     quality_rules,
     token_counts,
+    warc,
 )
 
 
@@ -84,3 +85,8 @@ def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_report(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all web pages to archives, repeated payloads once, and list the records as read back."""
+    return warc.archive_report(table(spark, data_dir, "pages"))
