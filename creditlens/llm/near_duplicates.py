@@ -5,7 +5,9 @@ set are one text from the start: only the smallest id of each goes on. One hash
 picks a bin and a value in it; an empty bin takes the value of a filled one that the bin's own hash
 sequence picks (optimal densification). Bands of bins put texts into buckets. In a bucket each
 text is paired with a few central texts, those that share the most buckets with others, so pairs
-grow with the rows and not with their square. Pairs are confirmed on full shingle sets.
+grow with the rows and not with their square. Pairs are confirmed on full shingle sets: first each
+text with the one partner it shares the most buckets with, then the pairs that could still connect
+two components.
 
 A bucket whose texts are not all connected after that gets further centres, as long as these find
 new links. What is then left in such buckets is joined exactly: two similar sets share one of their
@@ -28,7 +30,12 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from creditlens.llm.components import connect
 from creditlens.llm.words import LOWER, find_words, lists, mixed, portions, utf8, windows
-from creditlens.session import written
+from creditlens.session import broadcast_if_small, written
+
+#: Sketches are computed over so many bytes of texts at a time.
+SKETCHED_BYTES = 2 << 20
+#: Up to so many ids are sent to all tasks to pick their documents.
+BROADCAST_IDS = 500_000
 
 BANDS = 28
 BAND_BINS = 4
@@ -115,7 +122,7 @@ def sketches(texts: pa.Array, length: int) -> pa.Array:
 def _with_sketch(documents: DataFrame, length: int) -> DataFrame:
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([sketches(part, length) for part in portions(texts)] or [sketches(texts, length)])
+        return pa.concat_arrays([sketches(part, length) for part in portions(texts, SKETCHED_BYTES)] or [sketches(texts, length)])
 
     return documents.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
 
@@ -125,10 +132,11 @@ def _shingled(documents: DataFrame, ids: DataFrame, length: int) -> DataFrame:
 
     @F.arrow_udf(ArrayType(LongType()))
     def shingles(texts: pa.Array) -> pa.Array:
-        found = [shingle_sets(part, length) for part in portions(texts)] or [shingle_sets(texts, length)]
+        found = [shingle_sets(part, length) for part in portions(texts, SKETCHED_BYTES)] or [shingle_sets(texts, length)]
         return pa.concat_arrays([lists(hashes.view(np.int64), sizes) for hashes, sizes in found])
 
-    return documents.join(ids, "doc_id", "left_semi").select("doc_id", shingles("text").alias("shingles"))
+    picked = documents.join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left_semi")
+    return picked.select("doc_id", shingles("text").alias("shingles"))
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
@@ -161,7 +169,21 @@ def _candidates(members: DataFrame, percent: int) -> DataFrame:
     stars = many.select("bucket", F.struct("doc_id", "size").alias("x")).join(centres, "bucket").where("x.doc_id != y.doc_id")
     stars = stars.where(_fitting(percent))
     ends = (F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    return pairs.select(*ends).union(stars.select(*ends)).distinct()
+    return pairs.select(*ends).union(stars.select(*ends)).groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+
+def _best(pairs: DataFrame) -> DataFrame:
+    """Of each text's pairs, the one that shares the most buckets."""
+    both = pairs.select(F.col("a").alias("node"), F.col("b").alias("other"), "shared").union(pairs.select("b", "a", "shared"))
+    best = both.groupBy("node").agg(F.max(F.struct("shared", (-F.col("other")).alias("other")))["other"].alias("other"))
+    return best.select(F.least("node", -F.col("other")).alias("a"), F.greatest("node", -F.col("other")).alias("b")).distinct()
+
+
+def _between(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs whose texts are in different components."""
+    found = pairs.join(roots.select(F.col("node").alias("a"), F.col("root").alias("low")), "a", "left")
+    found = found.join(roots.select(F.col("node").alias("b"), F.col("root").alias("high")), "b", "left")
+    return found.where("coalesce(low, a) != coalesce(high, b)").select("a", "b")
 
 
 def _left_over(members: DataFrame, roots: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -215,8 +237,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = written(placed.join(shared, "bucket"), "bucket_members")
 
-    links = written(_confirmed(_candidates(members, percent), documents, shingle_words, percent), "links")
-    roots = connect(links)
+    pairs = written(_candidates(members, percent), "pairs")
+    best = written(_best(pairs), "best_pairs")
+    roots = connect(written(_confirmed(best, documents, shingle_words, percent), "links"))
+    others = written(_between(pairs.join(best, ["a", "b"], "left_anti"), roots), "pairs")
+    roots = _joined(roots, written(_confirmed(others, documents, shingle_words, percent), "links"))
     for turn in count():
         more = written(_confirmed(_left_over(members, roots, turn, percent), documents, shingle_words, percent), "links")
         if more.isEmpty():
