@@ -20,6 +20,7 @@ import base64
 import json
 import zlib
 from collections.abc import Callable
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -39,7 +40,11 @@ SPLIT_PATTERN = (
 TABLE_WORDS = 100_000
 #: Longest word in the table, in bytes: the fold's cost grows with the square of the length.
 TABLE_WORD_BYTES = 32
-MOST_REMEMBERED = 600_000
+MOST_REMEMBERED = 300_000
+#: Words of more bytes are merged with a heap of adjacent pairs.
+LONG_WORD_BYTES = 256
+#: Ids are decoded in portions of so many bytes, each of which needs about 100 bytes of work space.
+DECODED_BYTES = 1 << 20
 
 Ranks = dict[bytes, int]
 
@@ -94,15 +99,18 @@ class Encoder:
         self.ranks, self.table = ranks, table
         self.codes = {piece: rank.to_bytes(4, "little") for piece, rank in ranks.items()}
         self.known = dict(table)
+        self.longest = max(map(len, ranks))
 
     def __reduce__(self) -> tuple:
         return Encoder, (self.ranks, self.table)
 
     def merge(self, word: str) -> bytes:
-        """Merge one word; a long one costs time in proportion to its merges times its length."""
+        """Merge one word: join the adjacent pieces of the lowest rank, the leftmost first."""
         data = word.encode()
         if (code := self.codes.get(data)) is not None:
             return code
+        if len(data) > LONG_WORD_BYTES:
+            return self._merge_long(data)
         rank, none = self.ranks.get, len(self.ranks)
         pieces = [data[n : n + 1] for n in range(len(data))]
         found = [rank(data[n : n + 2], none) for n in range(len(data) - 1)]
@@ -116,6 +124,25 @@ class Encoder:
                 found[at] = rank(pieces[at] + pieces[at + 1], none)
         return b"".join([self.codes[piece] for piece in pieces])
 
+    def _merge_long(self, data: bytes) -> bytes:
+        """The same with a heap of pairs, in time that hardly grows faster than the word."""
+        count, rank = len(data), self.ranks.get
+        ends, before = list(range(1, count + 1)), list(range(-1, count - 1))
+        pairs = [(found, n, n + 2) for n in range(count - 1) if (found := rank(data[n : n + 2])) is not None]
+        heapify(pairs)
+        while pairs:
+            _, start, end = heappop(pairs)
+            middle = ends[start]
+            if not middle or middle == count or ends[middle] != end:
+                continue  # one of the two pieces has been joined to another
+            ends[start], ends[middle] = end, 0
+            if end < count:
+                before[end] = start
+            for first, last in ((before[start], end), (start, ends[end] if end < count else 0)):
+                if first >= 0 and 0 < last - first <= self.longest and (found := rank(data[first:last])) is not None:
+                    heappush(pairs, (found, first, last))
+        return b"".join([self.codes[data[start:end]] for start, end in enumerate(ends) if end])
+
     def _met(self, word: str) -> bytes:
         ids = self.merge(word)
         if len(word) <= TABLE_WORD_BYTES:
@@ -184,7 +211,7 @@ def decoder(spark: SparkSession, ranks: Ranks) -> Callable[[Column], Column]:
 
     @F.arrow_udf(BinaryType())
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.decode(part) for part in portions(ids)] or [pa.array([], pa.binary())])
+        return pa.concat_arrays([shared.value.decode(part) for part in portions(ids, DECODED_BYTES)] or [pa.array([], pa.binary())])
 
     return decode
 
