@@ -21,6 +21,7 @@ repeat an id each get a row.
 from __future__ import annotations
 
 from itertools import count
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,6 @@ from creditlens.llm.components import connect
 from creditlens.llm.words import LOWER, find_words, lists, mixed, portions, utf8, windows
 from creditlens.session import broadcast_if_small, written
 
-#: Sketches are computed over so many bytes of texts at a time.
-SKETCHED_BYTES = 2 << 20
 #: Up to so many ids are sent to all tasks to pick their documents.
 BROADCAST_IDS = 500_000
 
@@ -122,7 +121,7 @@ def sketches(texts: pa.Array, length: int) -> pa.Array:
 def _with_sketch(documents: DataFrame, length: int) -> DataFrame:
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([sketches(part, length) for part in portions(texts, SKETCHED_BYTES)] or [sketches(texts, length)])
+        return pa.concat_arrays([sketches(part, length) for part in portions(texts)] or [sketches(texts, length)])
 
     return documents.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
 
@@ -132,7 +131,7 @@ def _shingled(documents: DataFrame, ids: DataFrame, length: int) -> DataFrame:
 
     @F.arrow_udf(ArrayType(LongType()))
     def shingles(texts: pa.Array) -> pa.Array:
-        found = [shingle_sets(part, length) for part in portions(texts, SKETCHED_BYTES)] or [shingle_sets(texts, length)]
+        found = [shingle_sets(part, length) for part in portions(texts)] or [shingle_sets(texts, length)]
         return pa.concat_arrays([lists(hashes.view(np.int64), sizes) for hashes, sizes in found])
 
     picked = documents.join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left_semi")
@@ -205,8 +204,13 @@ def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 def _across(members: DataFrame, roots: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
     """All pairs across components that can be similar, among the texts of larger buckets that are
-    not all connected. Of sets in one order of shingles, here from rare to frequent, similar ones
-    share a shingle among the first, as many as a set may lack and one more."""
+    not all connected.
+
+    With every set in one order of shingles, from rare to frequent, the first shingle that two
+    similar sets share is among the first few of both: as many as the longer set may lack and one
+    more, and about half as many of the shorter set. Behind it must be enough shingles for the
+    similarity. Only sets of similar size meet.
+    """
     many = members.where(f"members > {SMALL}").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     many = many.select("bucket", "doc_id", "size", F.coalesce("root", "doc_id").alias("root"))
     split = many.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
@@ -214,14 +218,16 @@ def _across(members: DataFrame, roots: DataFrame, documents: DataFrame, length:
     single = written(_shingled(documents, left, length).select("doc_id", F.explode("shingles").alias("shingle")), "shingles")
     rated = single.join(single.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
     ordered = rated.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("texts", "shingle"))).alias("ordered"))
-    first = F.slice("ordered", 1, F.expr(f"int(size(ordered) - ceil(size(ordered) * {percent} / 100) + 1)"))
-    rare = ordered.select("doc_id", F.explode(first).alias("one")).where("one.texts > 1").select("doc_id", "one.shingle")
-    rare = written(rare.join(left, "doc_id"), "rare_shingles")
-    held = rare.select("shingle", "root").distinct()
-    met = held.alias("x").join(held.alias("y"), "shingle").where("x.root < y.root").select("shingle", F.col("x.root").alias("low"), F.col("y.root").alias("high"))
-    lower = rare.select("shingle", F.col("root").alias("low"), F.struct("doc_id", "size").alias("x"))
-    higher = rare.select("shingle", F.col("root").alias("high"), F.struct("doc_id", "size").alias("y"))
-    pairs = met.join(lower, ["shingle", "low"]).join(higher, ["shingle", "high"]).where(_fitting(percent))
+    rare = ordered.select("doc_id", F.posexplode("ordered").alias("before", "one")).where("one.texts > 1")
+    rare = rare.join(left, "doc_id").where(f"before <= size - ceil(size * {percent} / 100)")
+    # Wider than the least ratio of sizes, so that sizes of similar sets are at most one class apart.
+    class_width = 1.01 * log(100 / percent) or 1.0
+    rare = written(rare.select("one.shingle", "doc_id", "size", "root", "before", F.floor(F.log("size") / class_width).alias("class")), "rare_shingles")
+    longer = rare.alias("x")
+    shorter = rare.where(f"before <= size - ceil(size * {2 * percent} / {100 + percent})").withColumn("class", F.explode(F.array("class", F.col("class") + 1))).alias("y")
+    ahead = "(y.size < x.size OR y.size = x.size AND y.doc_id < x.doc_id) AND x.root != y.root"
+    enough = f"{100 + percent} * least(x.size - x.before, y.size - y.before) >= {percent} * (x.size + y.size)"
+    pairs = longer.join(shorter, ["shingle", "class"]).where(ahead).where(_fitting(percent)).where(enough)
     return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 

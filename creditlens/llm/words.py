@@ -1,6 +1,6 @@
 """Words of whole texts as NumPy arrays, cut and hashed straight from Arrow's UTF-8 bytes.
 
-Texts are handled in portions of a few megabytes, so memory does not grow with a batch. Hashes
+Texts are handled in portions of a quarter of a megabyte, so memory does not grow with a batch. Hashes
 have 64 bits and do not depend on where a word stands.
 """
 
@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PORTION_BYTES = 4 << 20
-HASHED_BYTES = 1 << 20
+PORTION_BYTES = 256 << 10
+HASHED_BYTES = 1 << 18
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
