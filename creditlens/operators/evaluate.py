@@ -180,6 +180,32 @@ def best_threshold(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return best.select(*by, "b.threshold", "b.sensitivity", "b.specificity")
 
 
+def refusal_outcomes(df: DataFrame, label: str, score: str, by: Sequence[str], pcts: Sequence[int]) -> DataFrame:
+    """``by..., refused_pct, caught_pct, accepted_bad_rate`` when the riskiest share is refused.
+
+    Rows tied at the cut are refused in part, all by the same fraction, so exactly the given share
+    is refused. ``by`` must name at least one column.
+    """
+    counts = cut_lineage(score_counts(df, label, score, by))
+    run = running_totals(counts, by, "score", ["pos", "neg"])
+    totals = counts.groupBy(*by).agg(F.sum("pos").alias("_bad"), (F.sum("pos") + F.sum("neg")).alias("_n"))
+    run = run.join(F.broadcast(totals), list(by))
+    above, own = F.col("_n") - F.col("cum_pos") - F.col("cum_neg"), F.col("pos") + F.col("neg")
+
+    def caught(pct: int) -> Column:
+        share = (F.col("_n") * pct / 100 - above) / own
+        return F.sum(F.greatest(F.lit(0.0), F.least(F.lit(1.0), share)) * F.col("pos"))
+
+    wide = run.groupBy(*by, "_bad", "_n").agg(*[caught(p).alias(str(p)) for p in pcts])
+    long = wide.unpivot([*by, "_bad", "_n"], [str(p) for p in pcts], "refused_pct", "_caught")
+    pct = F.col("refused_pct").cast("int")
+    return long.select(
+        *by, pct.alias("refused_pct"),
+        F.when(F.col("_bad") > 0, 100 * F.col("_caught") / F.col("_bad")).alias("caught_pct"),
+        F.when(pct < 100, 100 * (F.col("_bad") - F.col("_caught")) / (F.col("_n") * (100 - pct) / 100)).alias("accepted_bad_rate"),
+    )
+
+
 def classify(df: DataFrame, score: str, threshold: Column | float, out: str = "prediction") -> DataFrame:
     """``out`` = 1 when the score is strictly above the threshold, else 0."""
     t = threshold if isinstance(threshold, Column) else F.lit(threshold)

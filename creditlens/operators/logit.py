@@ -9,9 +9,11 @@ not expose, is one more aggregate of ``X'WX`` at the fitted coefficients.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,6 +77,47 @@ def logit_fit(train: DataFrame, label: str, design: Design, max_iter: int = 25,
     )
 
 
+def fold_fits(rows: DataFrame, n_folds: int, max_iter: int = 25, tol: float = 1e-8) -> np.ndarray:
+    """Coefficients of one fit per fold, each on the rows (``y, fold, x``) of all other folds.
+
+    ``x`` lists the terms, the intercept's 1 included. All fits take their Newton steps together:
+    each step is one pass over the rows, whose sums per fit are added up by Spark.
+    """
+    width = rows.select(F.size("x")).first()
+    betas = np.zeros((n_folds, width[0] if width else 0))
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((n_folds, betas.shape[1], betas.shape[1] + 1))
+        for batch in batches:
+            x = batch["x"].flatten().to_numpy().reshape(-1, betas.shape[1])
+            y, fold = batch["y"].to_numpy(), batch["fold"].to_numpy()
+            for n, beta in enumerate(betas):
+                use = fold != n + 1
+                own = x[use]
+                p = 1 / (1 + np.exp(-np.clip(own @ beta, -500, 500)))
+                total[n] += own.T @ np.column_stack((own * (p * (1 - p))[:, None], y[use] - p))
+        places = np.arange(total.size)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total.ravel())], ["place", "part"])
+
+    for _ in range(max_iter if width else 0):
+        parts = rows.mapInArrow(sums, "place bigint, part double").groupBy("place").agg(F.sum("part").alias("part"))
+        # A few hundred numbers: terms squared for each fold.
+        total = np.array([row["part"] for row in sorted(parts.collect())]).reshape(n_folds, betas.shape[1], -1)
+        steps = np.array([np.linalg.lstsq(t[:, :-1], t[:, -1], rcond=None)[0] for t in total])
+        betas = betas + steps
+        if np.abs(steps).max() <= tol * max(1.0, np.abs(betas).max()):
+            break
+    return betas
+
+
+def fold_scores(rows: DataFrame, betas: np.ndarray) -> DataFrame:
+    """``y, fold, score``: each row's probability under the fit that did not use its fold."""
+    fits = F.array(*[F.array(*[F.lit(float(b)) for b in beta]) for beta in betas])
+    products = F.zip_with("x", F.get(fits, F.col("fold") - 1), lambda x, b: x * b)
+    eta = F.aggregate(products, F.lit(0.0), lambda total, part: total + part)
+    return rows.select("y", "fold", (1 / (1 + F.exp(-eta))).alias("score"))
+
+
 def coefficient_table(spark: SparkSession, fit: LogitFit, model_id: int) -> DataFrame:
     """``model, term, estimate, std_error, z, p_value`` (two-sided normal p-values)."""
     rows = []

@@ -69,26 +69,29 @@ def merge_on_key(first: DataFrame, others: Iterable[DataFrame], key: str) -> Dat
 
     ``first`` may carry the ``_k``/``_kn`` columns of :func:`dedup_keep_first`;
     they are added when absent and dropped from the result. The key appears once.
+    Rows with a key join on the columns that the dedup grouped by, so its
+    partitioning serves both joins.
 
     Rows without a key all match each other, so their joined rows grow with the
-    product of the tables' counts.  They are dealt over ``NULL_KEY_PARTS`` parts:
-    each such row of the first of ``others`` goes to one part, those of all other
+    product of the tables' counts.  They are joined apart, dealt over ``NULL_KEY_PARTS``
+    parts: each such row of the first of ``others`` goes to one part, those of all other
     tables to every part.
     """
-    without = F.col("_kn")
-    every_part = F.when(without, F.sequence(F.lit(0), F.lit(NULL_KEY_PARTS - 1))).otherwise(F.array(F.lit(0)))
-    one_part = F.when(without, F.floor(F.rand(NULL_KEY_SEED) * NULL_KEY_PARTS).cast("int")).otherwise(0)
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(NULL_KEY_PARTS - 1)))
+    one_part = F.floor(F.rand(NULL_KEY_SEED) * NULL_KEY_PARTS).cast("int")
 
     def keyed(df: DataFrame) -> DataFrame:
         return df if "_k" in df.columns else df.select(*null_safe_key(key), *df.columns)
 
     others = list(others)
-    out = keyed(first).withColumn("_part", F.explode(every_part) if others else F.lit(0))
+    with_key = keyed(first).where("NOT _kn")
+    without = keyed(first).where("_kn").withColumn("_part", every_part if others else F.lit(0))
     for i, other in enumerate(others):
-        part = F.explode(every_part) if i else one_part
-        out = out.join(keyed(other).drop(key).withColumn("_part", part), ["_k", "_kn", "_part"])
-    cols = [key] + [c for c in out.columns if c not in ("_k", "_kn", "_part", key)]
-    return out.select(*cols)
+        rows = keyed(other).drop(key)
+        with_key = with_key.join(rows.where("NOT _kn"), ["_k", "_kn"])
+        without = without.join(rows.where("_kn").withColumn("_part", every_part if i else one_part), ["_k", "_kn", "_part"])
+    cols = [key] + [c for c in with_key.columns if c not in ("_k", "_kn", key)]
+    return with_key.select(*cols).union(without.select(*cols))
 
 
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -96,21 +99,22 @@ def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(cols))
 
 
-def drop_invalid_codes(
-    df: DataFrame, codes: Mapping[str, Sequence[int]], keep_null: Iterable[str] = ()
-) -> DataFrame:
-    """Drop rows whose column holds one of its invalid codes.
-
-    A NULL survives only for the columns in ``keep_null``; for the others the
-    test is an equality that a NULL fails, so the row is dropped.
-    """
+def valid_codes(codes: Mapping[str, Sequence[int]], keep_null: Iterable[str] = ()) -> Column:
+    """True for rows without an invalid code; a NULL is valid only for the columns in ``keep_null``."""
     keep = set(keep_null)
     cond = F.lit(True)
     for c, bad in codes.items():
         ok = ~F.col(c).isin(list(bad))
         ok = (F.col(c).isNull() | ok) if c in keep else (F.col(c).isNotNull() & ok)
         cond = cond & ok
-    return df.where(cond)
+    return cond
+
+
+def drop_invalid_codes(
+    df: DataFrame, codes: Mapping[str, Sequence[int]], keep_null: Iterable[str] = ()
+) -> DataFrame:
+    """Drop rows whose column holds one of its invalid codes (see :func:`valid_codes`)."""
+    return df.where(valid_codes(codes, keep_null))
 
 
 def decode_categories(df: DataFrame, mappings: Mapping[str, tuple[str, ...]]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.operators.ordered import exact_quantiles
+from creditlens.operators.prepare import null_safe_key
 from creditlens.session import cut_lineage
 
 
@@ -107,3 +108,24 @@ def frequency_table(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("level")).agg(
         F.count("*").cast("long").alias("n")
     )
+
+
+def record_conflicts(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """``key, variable, n_rows, n_values``: columns in which the rows of one key differ.
+
+    NULL counts as a value, and as one key. One aggregate of smallest and largest values and NULL
+    counts finds the few keys that disagree; distinct values are counted for their rows only.
+    """
+    ends = [f(c).alias(f"_{n}_{c}") for c in cols for n, f in (("low", F.min), ("high", F.max))]
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in cols]
+    seen = df.groupBy(*null_safe_key(key)).agg(F.count("*").alias("n_rows"), *ends, *nulls)
+    differ = [
+        (F.col(f"_low_{c}") != F.col(f"_high_{c}")) | ((F.col(f"_null_{c}") > 0) & (F.col(f"_null_{c}") < F.col("n_rows"))) for c in cols
+    ]
+    torn = seen.where(F.col("n_rows") > 1).where(F.coalesce(F.greatest(*differ), F.lit(False)) if len(cols) > 1 else differ[0])
+    rows = df.select(*null_safe_key(key), key, *[F.col(c).cast("double").alias(c) for c in cols]).join(torn.select("_k", "_kn", "n_rows"), ["_k", "_kn"])
+    long = rows.unpivot([key, "n_rows"], list(cols), "variable", "value")
+    counts = long.groupBy(key, "variable", "n_rows").agg(
+        (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).cast("long").alias("n_values")
+    )
+    return counts.where("n_values > 1").select(key, "variable", "n_rows", "n_values")

@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 _BUCKET_HEX = 5
 
 
+def _hashed(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
+    """Labelled rows with the hash ``_h`` that orders them and its bucket ``_b``."""
+    h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    bucket = F.conv(F.substring("_h", 1, _BUCKET_HEX), 16, 10).cast("long")
+    rows = df.where(F.col(label).isNotNull()).withColumn("_h", h)
+    return rows.withColumn("_b", F.when(F.col("_h").isNull(), F.lit(-1)).otherwise(bucket))
+
+
 def stratified_split(
     df: DataFrame,
     key: str,
@@ -34,15 +42,7 @@ def stratified_split(
     """
     order_cols = [c for c in (order_cols if order_cols is not None else df.columns) if c != key]
     frac = Fraction(str(p))
-    h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    rows = df.where(F.col(label).isNotNull()).withColumns(
-        {"_h": h}
-    ).withColumn(
-        "_b",
-        F.when(F.col("_h").isNull(), F.lit(-1)).otherwise(
-            F.conv(F.substring("_h", 1, _BUCKET_HEX), 16, 10).cast("long")
-        ),
-    )
+    rows = _hashed(df, key, label, seed)
     counts = rows.groupBy(label, "_b").agg(F.count("*").alias("_c"))
     wc = Window.partitionBy(label).orderBy("_b")
     cum = counts.select(
@@ -78,6 +78,24 @@ def stratified_split(
     return outside.unionByName(inside).select(*df.columns, "split")
 
 
+def stratified_folds(df: DataFrame, key: str, label: str, n_folds: int, seed: int, order_cols: Sequence[str]) -> DataFrame:
+    """Add ``fold``: the rows of each class, in the order of :func:`stratified_split`, are dealt to
+    folds 1, 2, ... ``n_folds`` in turn. Rows with a NULL label are left out.
+
+    Rows are ranked inside their hash bucket only; the rows in earlier buckets are added from one
+    count per bucket. ``df`` is read twice.
+    """
+    rows = _hashed(df, key, label, seed)
+    earlier = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row per class and bucket, about a million a class.
+    counts = rows.groupBy(label, "_b").agg(F.count("*").alias("_c"))
+    before = counts.select(label, "_b", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"))
+    order = [F.col(c).asc_nulls_first() for c in ("_h", key, *(c for c in order_cols if c not in (key, label)))]
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(label, "_b").orderBy(*order)))
+    number = (F.col("_before") + F.col("_rank") - 1) % n_folds + 1
+    return ranked.join(before, [label, "_b"]).select(*df.columns, number.cast("int").alias("fold"))
+
+
 def holdout_complement(df: DataFrame, train: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose key is not among ``train``'s keys (NULL matching NULL)."""
     t = train.select(F.col(key).alias("_tk")).distinct()

@@ -71,6 +71,19 @@ def bad_rate_grids(
     return bad_rate_by(cells, ["grid", row, "level"], label, skip_null_labels)
 
 
+def score_bias(df: DataFrame, cols: Sequence[str], label: str, score: str) -> DataFrame:
+    """``variable, level, n, n_bad, expected_bad, ratio``: actual against predicted defaults.
+
+    ``score`` is a probability, so its sum is the number of defaults to expect; a ratio above 1
+    means that the level's risk is underrated. All attributes come from one scan.
+    """
+    long = df.select(label, score, *cols).unpivot([label, score], [F.col(c).cast("string").alias(c) for c in cols], "variable", "level")
+    sums = long.groupBy("variable", "level").agg(
+        F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("n_bad"), F.sum(score).alias("expected_bad")
+    )
+    return sums.withColumn("ratio", F.col("n_bad") / F.col("expected_bad"))
+
+
 def _hist(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     long = df.select(*by, *cols).unpivot(
         list(by), [F.col(c).cast("double").alias(c) for c in cols], "variable", "value"

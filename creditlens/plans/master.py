@@ -8,6 +8,7 @@ customer, cleaned of incomplete and invalid rows, decoded and banded.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from creditlens.functions.codes import CODE_LABELS, DEBTINC_EDGES, DEBTINC_LABEL
 from creditlens.operators import prepare, profile
 from creditlens.session import written
 from creditlens.sources import SCHEMAS, read_csv_table, read_table, table_path
+from creditlens.sources.extracts import field_counts, load_csv
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +69,17 @@ def load_extracts(spark: SparkSession, data_dir: str, file_format: str = "parque
     return out
 
 
+def extract_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Load extracts from CSV files (table name to path), write the typed tables to the shared
+    folder, and count per column the fields read, missing and unreadable."""
+    parts = []
+    for name, path in paths.items():
+        loaded, absent = load_csv(spark, path, SCHEMAS[name])
+        counts = field_counts(written(loaded, f"{name}-loaded"), absent)
+        parts.append(counts.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def first_credit_rows(credit: DataFrame) -> DataFrame:
     """First credit row per customer in file order, with the null-safe key columns."""
     return prepare.dedup_keep_first(credit, "custid", "row_ord")
