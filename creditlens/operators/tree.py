@@ -11,6 +11,7 @@ expression.  A missing value has a place of its own in every feature, before all
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -183,6 +184,34 @@ def tree_fit(
     return root
 
 
+def recount(root: Node, rows: DataFrame, label: str, coding: FeatureCoding, weight_col: str) -> None:
+    """Set every node's counts and class weights to those of all labelled ``rows``, in one pass.
+
+    The tree may have been grown on a sample; its nodes then still describe the whole table.
+    """
+    leaf = _by_leaf(root, coding, lambda t: F.lit(t.node_id))
+    bad = F.col(label) == 1
+    sums = rows.where(F.col(label).isNotNull()).groupBy(leaf.alias("leaf")).agg(
+        F.count("*").alias("n"),
+        F.coalesce(F.sum(F.when(~bad, F.col(weight_col))), F.lit(0.0)).alias("good"),
+        F.coalesce(F.sum(F.when(bad, F.col(weight_col))), F.lit(0.0)).alias("bad"),
+    )
+    found = {r["leaf"]: r for r in small_table(sums, 1_000_000, "tree leaves")}
+
+    def total(t: Node) -> None:
+        if t.is_leaf:
+            r = found.get(t.node_id)
+            # A leaf without rows keeps its weights; it cannot occur if the tree was grown on these rows.
+            t.weights, t.raw_count = ((r["good"], r["bad"]), r["n"]) if r else (t.weights, 0)
+            return
+        total(t.left)
+        total(t.right)
+        t.weights = tuple(a + b for a, b in zip(t.left.weights, t.right.weights, strict=True))
+        t.raw_count = t.left.raw_count + t.right.raw_count
+
+    total(root)
+
+
 def tree_nodes(spark: SparkSession, root: Node, coding: FeatureCoding) -> DataFrame:
     """``node_id, rule, is_leaf, prediction, p_bad, share`` for every node of the pruned tree."""
     total = root.raw_count
@@ -203,12 +232,12 @@ def tree_nodes(spark: SparkSession, root: Node, coding: FeatureCoding) -> DataFr
 
 def tree_score(root: Node, coding: FeatureCoding) -> Column:
     """Leaf ``p_bad`` of each row as a nested column expression."""
+    return _by_leaf(root, coding, lambda t: F.lit(t.p_bad))
 
-    def expr(t: Node) -> Column:
-        if t.is_leaf:
-            return F.lit(t.p_bad)
-        go_left = coding.placed(coding.names[t.feature]) <= F.lit(t.threshold)
-        # Each child appears once, so the expression grows with the tree, not 2^depth.
-        return F.when(go_left, expr(t.left)).otherwise(expr(t.right))
 
-    return expr(root)
+def _by_leaf(t: Node, coding: FeatureCoding, value: Callable[[Node], Column]) -> Column:
+    if t.is_leaf:
+        return value(t)
+    go_left = coding.placed(coding.names[t.feature]) <= F.lit(t.threshold)
+    # Each child appears once, so the expression grows with the tree, not 2^depth.
+    return F.when(go_left, _by_leaf(t.left, coding, value)).otherwise(_by_leaf(t.right, coding, value))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from creditlens.operators.reports import compare_models
 from creditlens.plans import bayes, models, trees
 from tests.conftest import assert_same, duck
 
@@ -33,16 +34,62 @@ def _numpy_logit(x, y, iters=50):
     return b, np.sqrt(np.diag(cov))
 
 
-def test_model3_matches_an_independent_fit(spark, sf01):
-    split = models.split_table(spark, sf01)
-    fit = models.fit_model(split, 3)
-    cols = ["creddebt", "emp", "address", "branch", "debtinc"]
-    rows = (
-        models.training_rows(split).where(fit.design.complete()).select(*cols, "bad").toPandas()
-    )
-    b, se = _numpy_logit(rows[cols].to_numpy(float), rows["bad"].to_numpy(float))
-    assert np.allclose(fit.estimates, b, rtol=1e-6, atol=1e-9)
-    assert np.allclose(fit.std_errors, se, rtol=1e-5)
+def _design_by_hand(rows, model):
+    """Numbers as they are, and a column of 0 and 1 for each level but the baseline."""
+    numeric, categorical = models.LOGIT_MODELS[model]
+    columns = {c: rows[c].to_numpy(float) for c in numeric}
+    for c in categorical:
+        columns |= {f"{c}{level}": (rows[c] == level).to_numpy(float) for level in sorted(rows[c].unique()) if level != models.BASELINES[c]}
+    return columns
+
+
+def test_logit_reports_match_an_independent_fit(spark, sf01):
+    coefficients = {(r["model"], r["term"]): r for r in models.logit_coefficients(spark, sf01).collect()}
+    stats = {r["model"]: r for r in models.logit_fit_stats(spark, sf01).collect()}
+    split = models.split_table(spark, sf01).toPandas()
+    for model, (numeric, categorical) in models.LOGIT_MODELS.items():
+        rows = split[split["split"] == "train"].dropna(subset=[*numeric, *categorical])
+        columns, y = _design_by_hand(rows, model), rows["bad"].to_numpy(float)
+        x = np.column_stack(list(columns.values()))
+        b, se = _numpy_logit(x, y)
+        own = [coefficients[model, term] for term in ["(Intercept)", *columns]]
+        assert np.allclose([r["estimate"] for r in own], b, rtol=1e-5, atol=1e-8)
+        assert np.allclose([r["std_error"] for r in own], se, rtol=1e-4)
+        assert np.allclose([r["z"] for r in own], b / se, rtol=1e-4, atol=1e-6)
+        p = 1 / (1 + np.exp(-(b[0] + x @ b[1:])))
+        deviance = -2 * np.sum(y * np.log(p) + (1 - y) * np.log(1 - p))
+        null = -2 * (y.sum() * np.log(y.mean()) + (1 - y).sum() * np.log(1 - y.mean()))
+        r = stats[model]
+        assert (r["n_obs"], r["df_null"], r["df_residual"]) == (len(y), len(y) - 1, len(y) - len(b))
+        assert np.allclose([r["deviance"], r["null_deviance"], r["aic"]], [deviance, null, deviance + 2 * len(b)], rtol=1e-7)
+
+
+@pytest.mark.parametrize("job,model", [(models.logit_vif, 3), (models.logit_gvif, 2)], ids=["vif", "gvif"])
+def test_inflation_factors_match_an_independent_fit(spark, sf01, job, model):
+    numeric, categorical = models.LOGIT_MODELS[model]
+    split = models.split_table(spark, sf01).toPandas()
+    rows = split[split["split"] == "train"].dropna(subset=[*numeric, *categorical])
+    columns = _design_by_hand(rows, model)
+    x = np.column_stack([np.ones(len(rows)), *columns.values()])
+    b, _ = _numpy_logit(x[:, 1:], rows["bad"].to_numpy(float))
+    p = 1 / (1 + np.exp(-x @ b))
+    cov = np.linalg.inv(x.T @ (x * (p * (1 - p))[:, None]))[1:, 1:]
+    r = cov / np.sqrt(np.outer(np.diag(cov), np.diag(cov)))
+    found = {row["term"]: row for row in job(spark, sf01).collect()}
+    assert set(found) == {*numeric, *categorical}
+    for term, row in found.items():
+        own = np.array([name.startswith(term) for name in columns])
+        value = np.linalg.det(r[np.ix_(own, own)]) * np.linalg.det(r[np.ix_(~own, ~own)]) / np.linalg.det(r)
+        assert np.isclose(row[1], value, rtol=1e-5)
+        if model == 2:
+            assert row["df"] == own.sum() and np.isclose(row["gvif_adj"], value ** (1 / (2 * own.sum())), rtol=1e-5)
+
+
+def test_leaderboard_selects_by_auc_among_sensitive_models(spark):
+    schema = "model string, `order` int, auc double, sensitivity double"
+    tied = spark.createDataFrame([("a", 0, 0.9, 10.0), ("b", 1, 0.8, 50.0), ("c", 2, 0.8, 70.0), ("d", 3, None, 99.0)], schema)
+    assert [r["model"] for r in compare_models(tied).where("selected").collect()] == ["b"]
+    assert compare_models(tied.where("sensitivity < 50")).where("selected").count() == 0
 
 
 def test_tree_segments_are_consistent(spark, sf01):
