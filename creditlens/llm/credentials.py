@@ -4,7 +4,9 @@ Three patterns stand by themselves: a value assigned to a name such as `password
 id, and a long hexadecimal string. Weak candidates (a short key id, an assigned user name or other
 identifier, a short assigned secret, a mixed token that could be a secret key, an endpoint address)
 are reported only if a complementary part lies in the same scope: an identifier with a secret, and
-an endpoint with both. The name and password within an address count as such parts. A scope reaches `SCOPE` characters from a part
+an endpoint with both. Parts that overlap are one value and do not support each other, but the name
+and password within an address count for the address. A word in prose, as in "password: see below",
+is no secret. A scope reaches `SCOPE` characters from a part
 to either side. Positions count characters, the end is exclusive.
 
 Null and empty texts have no spans. Repeated rows each get the same result.
@@ -38,6 +40,7 @@ _IDENTIFIER = re.compile(
     re.A | re.I,
 )
 _SECRET = re.compile(r"(?:password|passwd|passphrase|secret|token|api_?key|(?<![a-z])(?:pass|pwd))" + _VALUE, re.A | re.I)
+_PROSE = re.compile(r":\x20+[a-z]+[.!?]?$")
 _LOGIN = re.compile(r"://([^\s/:@\"'<>]+):([^\s/@\"'<>]+)@")
 _ENDPOINT = re.compile(
     r"""https?://[^\s"'<>]+|(?<![a-z0-9+.-])(?:jdbc:)?[a-z][a-z0-9+.-]*://[^\s"'<>]+|(?<![a-z])(?:host(?:[_-]?name)?|server|endpoint|data\x20source)""" + _VALUE,
@@ -51,9 +54,17 @@ Span = tuple[int, int]
 
 def _near(span: Span, others: list[Span]) -> bool:
     """Whether any of the spans, which are in order and do not overlap, begins or ends in scope."""
-    low = bisect_right(others, span[0] - SCOPE, key=lambda other: other[1])
-    high = bisect_left(others, span[1] + SCOPE, key=lambda other: other[0])
-    return low < high
+    return _count(span, others, SCOPE) > 0
+
+
+def _beside(span: Span, others: list[Span]) -> bool:
+    """Whether any of them does that has no character in common with the span."""
+    return _count(span, others, SCOPE) > _count(span, others, 0)
+
+
+def _count(span: Span, others: list[Span], reach: int) -> int:
+    low = bisect_right(others, span[0] - reach, key=lambda other: other[1])
+    return max(0, bisect_left(others, span[1] + reach, key=lambda other: other[0]) - low)
 
 
 def _merged(spans: list[Span]) -> list[Span]:
@@ -87,12 +98,13 @@ def find_credentials(text: str) -> list[tuple[str, int, int]]:
         known = _merged([*ids, *named, *spans["access"]])
         secrets = [m.span() for m in _SECRET_KEY.finditer(text) if _mixed(m[0])]
         assigned = {start for start, _ in spans["assign"]}
-        short = [m.span() for m in _SECRET.finditer(text) if m.start() not in assigned] + [m.span(2) for m in logins]
+        short = [m.span() for m in _SECRET.finditer(text) if m.start() not in assigned and not _PROSE.search(m[0])]
+        short += [m.span(2) for m in logins]
         parts = _merged([*secrets, *short, *spans["assign"], *spans["hex"]])
-        spans["key_id"] = [s for s in ids if s not in set(spans["access"]) and _near(s, parts)]
-        spans["identifier"] = [s for s in named if _near(s, parts)]
-        spans["secret_key"] = [s for s in secrets if _near(s, known)]
-        spans["secret"] = [s for s in short if _near(s, known)]
+        spans["key_id"] = [s for s in ids if s not in set(spans["access"]) and _beside(s, parts)]
+        spans["identifier"] = [s for s in named if _beside(s, parts)]
+        spans["secret_key"] = [s for s in secrets if _beside(s, known)]
+        spans["secret"] = [s for s in short if _beside(s, known)]
         if parts:
             ends = [m.span() for m in _ENDPOINT.finditer(text)]
             spans["endpoint"] = [s for s in ends if _near(s, known) and _near(s, parts)]

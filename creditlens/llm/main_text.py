@@ -35,7 +35,7 @@ _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _FURNITURE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|header|login"
-    r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|related|replies|respond|search|share|sharing"
+    r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|related|replies|respond|search|share(?![_-](?:prices?|capital|holders?|index))|sharing"
     r"|sidebar|signup|social|sponsor|sponsored|subscribe|subscription|toolbar|widget)(?:$|[\s_-]|\d)",
     re.I,
 )
@@ -67,6 +67,8 @@ article furniture named words links words- links- words+ links+ main
 1   0 0   3 0.0   4 1.0   0 0.0 1
 1   0 0  50 0.0  12 0.0   1 0.0 1
 1   0 0  14 0.0   5 0.0   9 1.0 1
+1   0 0  16 1.0  40 0.0  50 0.0 1
+1   0 0  30 1.0   5 0.0   0 0.0 1
 1   0 0   5 1.0   4 1.0   6 1.0 0
 1   0 0   3 1.0  60 0.0   4 1.0 0
 1   0 0   8 1.0   7 1.0   0 0.0 0
