@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from creditlens.llm.byte_pairs import decoder, encoder, read_ranks
 from creditlens.llm.credentials import redacted
-from creditlens.llm.decontaminate import benchmark_overlaps
+from creditlens.llm.decontaminate import WINDOW, benchmark_overlaps
 from creditlens.llm.jobs import table, tokenizer_file
 from creditlens.llm.near_duplicates import near_duplicate_groups
 from creditlens.llm.quality_rules import apply_rules, fit_rules
@@ -29,18 +29,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, and one row of
-    those that repeat an id and text. Documents without an id are in no group and stay."""
-    groups = written(near_duplicate_groups(docs), "groups")
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = docs.join(dropped.union(repeated), "doc_id", "left_anti")
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
+    those that repeat an id and text. Rows are told apart by id and text together, so different
+    texts under one id, or without an id, are documents of their own."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    groups = written(found.groupBy(F.col("doc_id").alias("_row"), "component_id").agg(F.count("*").alias("rows")), "groups")
+    large = groups.join(groups.groupBy("component_id").count().where("count > 1"), "component_id", "left_semi")
+    members = keyed.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("rank")).join(large, "_row")
+    kept = members.groupBy("component_id").agg(F.min("rank")["_row"].alias("_row"))
+    dropped = large.join(kept, "_row", "left_anti").select("_row")
+    repeated = groups.where("rows > 1").join(dropped, "_row", "left_anti").select("_row")
+    single = keyed.join(dropped.union(repeated), "_row", "left_anti")
+    once = keyed.join(repeated, "_row", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(once).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share a passage with a benchmark item."""
+    """Drop documents that share a passage of at least `WINDOW` words with a benchmark item. Shorter
+    items, such as "yes", stand in many texts by chance."""
     found = benchmark_overlaps(docs.select(F.struct("*").alias("_row"), "text"), table(spark, sf_dir, "benchmark"))
-    return found.where("size(overlap.spans) = 0").select("_row.*")
+    return found.where(f"NOT exists(overlap.spans, span -> span.last - span.first >= {WINDOW})").select("_row.*")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
