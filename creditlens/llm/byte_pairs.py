@@ -40,7 +40,7 @@ SPLIT_PATTERN = (
 TABLE_WORDS = 100_000
 #: Longest word in the table, in bytes: the fold's cost grows with the square of the length.
 TABLE_WORD_BYTES = 32
-MOST_REMEMBERED = 300_000
+MOST_REMEMBERED = 200_000
 #: Words of more bytes are merged with a heap of adjacent pairs.
 LONG_WORD_BYTES = 256
 #: Ids are decoded in portions of so many bytes, each of which needs about 100 bytes of work space.

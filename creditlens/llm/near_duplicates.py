@@ -140,7 +140,9 @@ def _shingled(documents: DataFrame, ids: DataFrame, length: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough."""
-    sets = _shingled(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), length)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written, as both joins read the sets: else a task could compute them twice side by side.
+    sets = written(_shingled(documents, ids, length), "shingle_sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
