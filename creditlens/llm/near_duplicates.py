@@ -5,12 +5,13 @@ set are one text from the start: only the smallest id of each goes on. One hash
 picks a bin and a value in it; an empty bin takes the value of a filled one that the bin's own hash
 sequence picks (optimal densification). Bands of bins put texts into buckets. In a bucket each
 text is paired with a few central texts, those that share the most buckets with others, so pairs
-grow with the rows and not with their square. Pairs are confirmed on full shingle sets: first each
-text with the one partner it shares the most buckets with, then the pairs that could still connect
-two components.
+grow with the rows and not with their square. Pairs are confirmed on full shingle sets, in turns: in
+each turn a text is compared with one partner of another component, the one it shares the most
+buckets with, for as long as that finds links. Pairs from small buckets that could still connect two
+components then follow all at once.
 
-A bucket whose texts are not all connected after that gets further centres, as long as these find
-new links. What is then left in such buckets is joined exactly: two similar sets share one of their
+A larger bucket whose texts are not all connected after that gets further centres, as long as these
+find new links. What is then left in such buckets is joined exactly: two similar sets share one of their
 rarest shingles, so texts of different components that do are compared.
 
 Null texts and texts without words are linked with nothing. A text with fewer words than a shingle
@@ -40,8 +41,6 @@ BANDS = 28
 BAND_BINS = 4
 #: Buckets of up to so many texts compare all their pairs.
 SMALL = 8
-#: Further centres that a larger bucket gets in one turn; turns go on while they find links.
-CENTRES = 8
 #: Words in a shingle and the least similarity in percent, where a caller names none.
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -170,7 +169,8 @@ def _candidates(members: DataFrame, percent: int) -> DataFrame:
     stars = many.select("bucket", F.struct("doc_id", "size").alias("x")).join(centres, "bucket").where("x.doc_id != y.doc_id")
     stars = stars.where(_fitting(percent))
     ends = (F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    return pairs.select(*ends).union(stars.select(*ends)).groupBy("a", "b").agg(F.count("*").alias("shared"))
+    found = pairs.select(*ends, F.lit(True).alias("few")).union(stars.select(*ends, F.lit(False)))
+    return found.groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("few").alias("few"))
 
 
 def _best(pairs: DataFrame) -> DataFrame:
@@ -184,19 +184,19 @@ def _between(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """The pairs whose texts are in different components."""
     found = pairs.join(roots.select(F.col("node").alias("a"), F.col("root").alias("low")), "a", "left")
     found = found.join(roots.select(F.col("node").alias("b"), F.col("root").alias("high")), "b", "left")
-    return found.where("coalesce(low, a) != coalesce(high, b)").select("a", "b")
+    return found.where("coalesce(low, a) != coalesce(high, b)").select(pairs.columns)
 
 
 def _left_over(members: DataFrame, roots: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs across components in larger buckets, each text with the bucket's next centres: one
-    at first, and up to `CENTRES` where earlier turns kept finding links."""
+    """Pairs across components in larger buckets that are not all connected: each text with one of
+    the centres that its buckets get for this turn."""
     many = members.where(f"members > {SMALL}").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     many = many.select("bucket", F.struct("doc_id", "size", F.coalesce("root", "doc_id").alias("root")).alias("x"))
-    drawn = [F.max(F.struct(F.xxhash64("x.doc_id", "bucket", F.lit(turn), F.lit(n)), "x"))["x"] for n in range(min(2**turn, CENTRES))]
-    split = many.groupBy("bucket").agg(F.min("x.root").alias("low"), F.max("x.root").alias("high"), F.array(*drawn).alias("centres"))
-    split = split.where("low < high").select("bucket", F.explode(F.array_distinct("centres")).alias("y"))
-    crossing = many.join(split, "bucket").where("x.root != y.root").where(_fitting(percent))
-    return crossing.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+    drawn = F.max(F.struct(F.xxhash64("x.doc_id", F.lit(turn)), "x"))["x"]
+    split = many.groupBy("bucket").agg(F.min("x.root").alias("low"), F.max("x.root").alias("high"), drawn.alias("y"))
+    crossing = many.join(split.where("low < high").select("bucket", "y"), "bucket").where("x.root != y.root").where(_fitting(percent))
+    ends = (F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+    return _best(crossing.select(*ends).groupBy("a", "b").agg(F.count("*").alias("shared")))
 
 
 def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -246,10 +246,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     members = written(placed.join(shared, "bucket"), "bucket_members")
 
     pairs = written(_candidates(members, percent), "pairs")
-    best = written(_best(pairs), "best_pairs")
-    roots = connect(written(_confirmed(best, documents, shingle_words, percent), "links"))
-    others = written(_between(pairs.join(best, ["a", "b"], "left_anti"), roots), "pairs")
-    roots = _joined(roots, written(_confirmed(others, documents, shingle_words, percent), "links"))
+    roots, more = None, True
+    while more:
+        best = written(_best(pairs), "best_pairs")
+        links = written(_confirmed(best, documents, shingle_words, percent), "links")
+        more = not links.isEmpty()
+        roots = _joined(roots, links) if roots else connect(links)
+        pairs = written(_between(pairs.join(best, ["a", "b"], "left_anti"), roots), "pairs")
+    few = pairs.where("few").select("a", "b")
+    roots = _joined(roots, written(_confirmed(few, documents, shingle_words, percent), "links"))
     for turn in count():
         more = written(_confirmed(_left_over(members, roots, turn, percent), documents, shingle_words, percent), "links")
         if more.isEmpty():
