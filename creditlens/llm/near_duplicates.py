@@ -7,7 +7,7 @@ sequence picks (optimal densification). Bands of bins put texts into buckets. In
 text is paired with a few central texts, those that share the most buckets with others, so pairs
 grow with the rows and not with their square. Pairs are confirmed on full shingle sets, in turns: in
 each turn a text is compared with one partner of another component, the one it shares the most
-buckets with, for as long as that finds links. Pairs from small buckets that could still connect two
+buckets with, for as long as enough of these comparisons find links. Pairs from small buckets that could still connect two
 components then follow all at once.
 
 A larger bucket whose texts are not all connected after that gets further centres, as long as these
@@ -41,6 +41,8 @@ BANDS = 28
 BAND_BINS = 4
 #: Buckets of up to so many texts compare all their pairs.
 SMALL = 8
+#: Turns go on while at least this share of their comparisons finds links; the exact join does the rest.
+WORTH_A_TURN = 0.1
 #: Words in a shingle and the least similarity in percent, where a caller names none.
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -250,16 +252,19 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     while more:
         best = written(_best(pairs), "best_pairs")
         links = written(_confirmed(best, documents, shingle_words, percent), "links")
-        more = not links.isEmpty()
+        more = 0 < WORTH_A_TURN * best.count() <= links.count()
         roots = _joined(roots, links) if roots else connect(links)
         pairs = written(_between(pairs.join(best, ["a", "b"], "left_anti"), roots), "pairs")
     few = pairs.where("few").select("a", "b")
     roots = _joined(roots, written(_confirmed(few, documents, shingle_words, percent), "links"))
     for turn in count():
-        more = written(_confirmed(_left_over(members, roots, turn, percent), documents, shingle_words, percent), "links")
-        if more.isEmpty():
+        drawn = written(_left_over(members, roots, turn, percent), "pairs")
+        more = written(_confirmed(drawn, documents, shingle_words, percent), "links")
+        n_drawn, n_links = drawn.count(), more.count()
+        if n_links:
+            roots = _joined(roots, more)
+        if not n_links or n_links < WORTH_A_TURN * n_drawn:
             break
-        roots = _joined(roots, more)
     rest = written(_across(members, roots, documents, shingle_words, percent), "pairs")
     more = written(_confirmed(rest, documents, shingle_words, percent), "links")
     if not more.isEmpty():
