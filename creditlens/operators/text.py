@@ -113,6 +113,19 @@ def tokenize(df: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
+def kept_words(text: Column, stop_words: Iterable[str]) -> Column:
+    """The tokens of a text as an array in which NULL stands for each stop word."""
+    stop_words = list(stop_words)
+    tokens = F.regexp_extract_all(text, F.lit(rx.TOKEN), 1)
+    return F.transform(tokens, lambda word: F.when(~word.isin(stop_words), word)) if stop_words else tokens
+
+
+def phrases(words: Column) -> Column:
+    """Every two adjacent words, joined by a space; a NULL between words parts them."""
+    following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
+    return F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)))
+
+
 def drop_stop_tokens(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Remove tokens found in ``stop_words`` (column ``word``), keeping positions."""
     return tokens.join(broadcast_if_small(stop_words.select("word"), MAX_LOOKUP_ROWS), "word", "left_anti")
@@ -130,21 +143,21 @@ def top_with_ties(counts: DataFrame, k: int, above: int | None = None) -> DataFr
     return c.where(F.col("n") >= cutoff)
 
 
-def top_with_ties_by(counts: DataFrame, group: str, k: int) -> DataFrame:
-    """Per ``group``, words whose ``n`` is at least that group's k-th largest ``n``.
+def top_with_ties_by(counts: DataFrame, group: str, k: int, by: str = "n") -> DataFrame:
+    """Per ``group``, rows whose ``by`` is at least that group's k-th largest.
 
     The ``row_number() <= k`` filter is planned as a partial top-k before the
     shuffle, so only k rows per group and partition move; the resulting
     cut-offs (one per group) are broadcast back.
     """
-    w = Window.partitionBy(group).orderBy(F.desc("n"))
+    w = Window.partitionBy(group).orderBy(F.desc(by))
     cut = (
         counts.withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") <= k)
         .groupBy(group)
-        .agg(F.min("n").alias("_cut"))
+        .agg(F.min(by).alias("_cut"))
     )
-    return counts.join(F.broadcast(cut), group).where(F.col("n") >= F.col("_cut")).drop("_cut")
+    return counts.join(F.broadcast(cut), group).where(F.col(by) >= F.col("_cut")).drop("_cut")
 
 
 def cloud_terms(counts: DataFrame, min_freq: int = 3, max_words: int = 100) -> DataFrame:

@@ -42,6 +42,26 @@ def test_every_credit_customer_gets_one_decision(spark, sf01, split):
         assert r["decision"] == ("review" if want is None else "decline" if r["score"] > cut else "approve")
 
 
+def test_reasons_of_refusals_add_up_to_the_log_odds(spark, sf01, split):
+    declined = {r["custid"]: r["score"] for r in decisions.credit_approval_decisions(spark, sf01).where("decision = 'decline'").collect()}
+    reasons = {}
+    for r in decisions.refusal_reasons(spark, sf01).orderBy("custid", "rank").collect():
+        reasons.setdefault(r["custid"], []).append(r)
+    assert set(reasons) == set(declined)
+    fit = models.fit_model(split, 3)
+    complete = [r for r in models.training_rows(split).select("bad", *fit.design.terms).collect() if None not in tuple(r)]
+    means = np.array([r[1:] for r in complete], float).mean(axis=0)
+    weight, mean = dict(zip(fit.design.terms, fit.coefficients)), dict(zip(fit.design.terms, means))
+    at_means = fit.intercept + np.dot(fit.coefficients, means)
+    for custid, rows in reasons.items():
+        assert [r["rank"] for r in rows] == [1, 2, 3, 4, 5]
+        assert rows == sorted(rows, key=lambda r: (-r["contribution"], r["variable"]))
+        wanted = [weight[r["variable"]] * (r["value"] - mean[r["variable"]]) for r in rows]
+        assert np.allclose([r["contribution"] for r in rows], wanted, rtol=0, atol=1e-8), (rows, wanted)
+        odds = np.log(declined[custid] / (1 - declined[custid]))
+        assert abs(sum(r["contribution"] for r in rows) - (odds - at_means)) < 1e-6
+
+
 def test_refusals_split_ties_and_ignore_increasing_transforms(spark):
     rng = np.random.default_rng(5)
     scores, bad = rng.integers(0, 6, 97), rng.integers(0, 2, 97)

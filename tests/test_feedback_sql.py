@@ -17,6 +17,8 @@ CASES = [
     (feedback.feedback_emotion_report, feedback.FEEDBACK_EMOTION_REPORT_SQL),
     (feedback.feedback_daily_emotions, feedback.FEEDBACK_DAILY_EMOTIONS_SQL),
     (feedback.polarity_terms, feedback.POLARITY_TERMS_SQL),
+    (feedback.feedback_phrases, feedback.FEEDBACK_PHRASES_SQL),
+    (feedback.rising_complaints, feedback.RISING_COMPLAINTS_SQL),
 ]
 
 
