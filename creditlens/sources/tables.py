@@ -88,9 +88,9 @@ def read_csv_table(
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a text file, blank lines kept, as ``text``.
+    """One row per line of text files, blank lines kept, as ``text``, with the name of its ``file``.
 
     A text scan has no stable row number; callers that need one should read a
     keyed table (``feedback_lines``) or assign an id once and persist it.
     """
-    return spark.read.text(path).withColumnRenamed("value", "text")
+    return spark.read.text(path).select(F.col("value").alias("text"), F.col("_metadata.file_name").alias("file"))
