@@ -77,17 +77,12 @@ def logit_fit(train: DataFrame, label: str, design: Design, max_iter: int = 25,
     )
 
 
-def fold_fits(rows: DataFrame, n_folds: int, max_iter: int = 25, tol: float = 1e-8) -> np.ndarray:
-    """Coefficients of one fit per fold, each on the rows (``y, fold, x``) of all other folds.
-
-    ``x`` lists the terms, the intercept's 1 included. All fits take their Newton steps together:
-    each step is one pass over the rows, whose sums per fit are added up by Spark.
-    """
-    width = rows.select(F.size("x")).first()
-    betas = np.zeros((n_folds, width[0] if width else 0))
+def newton_sums(rows: DataFrame, betas: np.ndarray) -> np.ndarray:
+    """Per fit, ``X'WX`` and beside it ``X'(y - p)`` at its coefficients, over the rows (``y, fold, x``)
+    outside the fold of its number: one pass over the rows for all fits."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((n_folds, betas.shape[1], betas.shape[1] + 1))
+        total = np.zeros((*betas.shape, betas.shape[1] + 1))
         for batch in batches:
             x = batch["x"].flatten().to_numpy().reshape(-1, betas.shape[1])
             y, fold = batch["y"].to_numpy(), batch["fold"].to_numpy()
@@ -99,10 +94,21 @@ def fold_fits(rows: DataFrame, n_folds: int, max_iter: int = 25, tol: float = 1e
         places = np.arange(total.size)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total.ravel())], ["place", "part"])
 
+    parts = rows.mapInArrow(sums, "place bigint, part double").groupBy("place").agg(F.sum("part").alias("part"))
+    # A few hundred numbers: terms squared for each fit.
+    return np.array([row["part"] for row in sorted(parts.collect())]).reshape(*betas.shape, -1)
+
+
+def fold_fits(rows: DataFrame, n_folds: int, max_iter: int = 25, tol: float = 1e-8) -> np.ndarray:
+    """Coefficients of one fit per fold, each on the rows (``y, fold, x``) of all other folds.
+
+    ``x`` lists the terms, the intercept's 1 included. All fits take their Newton steps together:
+    each step is one pass over the rows, whose sums per fit are added up by Spark.
+    """
+    width = rows.select(F.size("x")).first()
+    betas = np.zeros((n_folds, width[0] if width else 0))
     for _ in range(max_iter if width else 0):
-        parts = rows.mapInArrow(sums, "place bigint, part double").groupBy("place").agg(F.sum("part").alias("part"))
-        # A few hundred numbers: terms squared for each fold.
-        total = np.array([row["part"] for row in sorted(parts.collect())]).reshape(n_folds, betas.shape[1], -1)
+        total = newton_sums(rows, betas)
         steps = np.array([np.linalg.lstsq(t[:, :-1], t[:, -1], rcond=None)[0] for t in total])
         betas = betas + steps
         if np.abs(steps).max() <= tol * max(1.0, np.abs(betas).max()):
@@ -110,6 +116,55 @@ def fold_fits(rows: DataFrame, n_folds: int, max_iter: int = 25, tol: float = 1e
     return betas
 
 
+def chi_squared_tail(value: float, df: int) -> float:
+    """The chance that a chi-squared variable with ``df`` degrees of freedom exceeds ``value``."""
+    half = max(value, 0.0) / 2
+    chance, start = (math.exp(-half), 2) if df % 2 == 0 else (math.erfc(math.sqrt(half)), 1)
+    for n in range(start, df, 2):
+        chance += math.exp(n / 2 * math.log(half) - half - math.lgamma(n / 2 + 1)) if half else 0.0
+    return chance
+
+
+def backward_elimination(
+    rows: DataFrame, groups: dict[str, list[int]], limit: float = 0.05, max_iter: int = 25, tol: float = 1e-8
+) -> dict[str, tuple[int | None, int, float]]:
+    """Remove the least significant predictor, fit again, and stop when none has a p-value above ``limit``.
+
+    ``rows`` are ``y, x`` with the intercept's 1 first in ``x``; ``groups`` gives each predictor's
+    places in ``x``. Per predictor: the fit after which it was removed (from 1, None if it stays), its
+    coefficients, and the Wald statistic of all of them together in its last fit. A removed
+    coefficient stays 0, so all fits read the same rows; each starts where the last one would be
+    without the removed predictor and needs few passes.
+    """
+    rows = rows.withColumn("fold", F.lit(0))
+    kept, found = dict(groups), {}
+    beta = np.zeros(1 + sum(map(len, groups.values())))
+    while kept:
+        own = np.array([0, *(place for places in kept.values() for place in places)])
+        for _ in range(max_iter):
+            total = newton_sums(rows, beta[None])[0][own]
+            scale = np.sqrt(np.maximum(np.diag(total[:, own]), 1e-300))
+            covariance = np.linalg.pinv(total[:, own] / np.outer(scale, scale), hermitian=True) / np.outer(scale, scale)
+            step = covariance @ total[:, -1]
+            beta[own] += step
+            if np.abs(step * scale).max() <= tol * max(1.0, np.abs(beta[own] * scale).max()):
+                break
+        chances = {}
+        for name, places in kept.items():
+            at = np.flatnonzero(np.isin(own, places))
+            wald = float(beta[own[at]] @ np.linalg.pinv(covariance[np.ix_(at, at)], hermitian=True) @ beta[own[at]])
+            found[name] = (None, len(places), wald)
+            chances[name] = chi_squared_tail(wald, len(places))
+        worst = max(kept, key=chances.get)
+        if chances[worst] <= limit:
+            break
+        found[worst] = (len(groups) - len(kept) + 1, *found[worst][1:])
+        at = np.flatnonzero(np.isin(own, kept.pop(worst)))
+        beta[own] -= covariance[:, at] @ np.linalg.pinv(covariance[np.ix_(at, at)], hermitian=True) @ beta[own[at]]
+        beta[own[at]] = 0.0
+    return found
+
+
 def fold_scores(rows: DataFrame, betas: np.ndarray) -> DataFrame:
     """``y, fold, score``: each row's probability under the fit that did not use its fold."""
     fits = F.array(*[F.array(*[F.lit(float(b)) for b in beta]) for beta in betas])

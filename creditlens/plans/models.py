@@ -17,7 +17,7 @@ from creditlens.operators.features import Design, learn_levels
 from creditlens.operators.ordered import exact_quantiles
 from creditlens.plans.master import master
 from creditlens.plans.scoring import split_master
-from creditlens.session import cut_lineage
+from creditlens.session import cut_lineage, written
 
 NUMERIC_ALL = ["debtinc", "creddebt", "othdebt", "emp", "address", "zone", "branch"]
 CATEGORICAL_ALL = ["gender", "ms", "child", "house", "veh", "selfemp", "account", "deposit", "preloan", "debtinc_cat"]
@@ -34,6 +34,7 @@ HIGH_RISK_MODEL = 3
 HIGH_RISK_TOP = 100
 CALIBRATION_MODEL = 3
 CALIBRATION_BINS = 10
+REMOVAL_P_VALUE = 0.05
 
 
 def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +85,24 @@ def logit_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, logit.FIT_STATS_SCHEMA)
 
 
+def logit_predictor_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which predictors of model 1 stay when the least significant one is removed again and again.
+
+    All fits use the training rows complete in every predictor. A category with one level is left out.
+    """
+    numeric, categorical = LOGIT_MODELS[1]
+    train = training_rows(split_table(spark, data_dir)).where(Design(numeric, categorical, BASELINES).complete())
+    design = learn_levels(train, numeric, categorical, {c: BASELINES[c] for c in categorical})
+    for c, known in design.known.items():
+        # One level is the baseline, also where the usual one does not occur.
+        design.levels[c] = design.levels[c][: max(len(known) - 1, 0)]
+    terms = F.array(F.lit(1.0), *design.term_columns()).alias("x")
+    rows = written(train.select(F.col("bad").cast("double").alias("y"), terms), "selection_rows")
+    groups = {c: [place + 1 for place in places] for c, places in design.term_groups().items() if places}
+    found = {} if rows.isEmpty() else logit.backward_elimination(rows, groups, REMOVAL_P_VALUE)
+    return spark.createDataFrame([(c, *test) for c, test in found.items()], "variable string, removed_in int, df int, wald double")
+
+
 def logit_vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance inflation factors of model 3."""
     split = split_table(spark, data_dir)

@@ -71,6 +71,19 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession, size: str = "2m") -> None:
+    """Let Spark hand Python tasks at most so many bytes of rows at once, or one longer row.
+
+    Without it a batch has up to 10,000 rows, however long their texts are. A bound that the
+    session sets itself stays.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, size)
+
+
 def small_table(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a lookup table to the driver after checking its size.
 
