@@ -25,9 +25,12 @@ from creditlens.llm import (
     token_counts,
     warc,
 )
+from creditlens.session import bound_batches
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of texts, with the memory of the tasks that will read them bounded."""
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
