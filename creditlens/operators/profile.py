@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.operators.copies import COPIES, copies_column, expanded, n_rows
 from creditlens.operators.ordered import exact_quantiles
 from creditlens.operators.prepare import null_safe_key
 from creditlens.session import cut_lineage
@@ -35,8 +36,9 @@ def duplicate_key_count(df: DataFrame, key: str) -> DataFrame:
 
 def null_counts(df: DataFrame) -> DataFrame:
     """``variable, n_missing`` for every column, in one pass."""
-    wide = df.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in df.columns])
-    return wide.unpivot([], df.columns, "variable", "n_missing")
+    columns = [c for c in df.columns if c != COPIES]
+    wide = df.agg(*[n_rows(df, F.col(c).isNull()).cast("long").alias(c) for c in columns])
+    return wide.unpivot([], columns, "variable", "n_missing")
 
 
 def table_audit(df: DataFrame, key: str) -> DataFrame:
@@ -66,9 +68,10 @@ def column_summary(df: DataFrame, cols: Sequence[str], approx_accuracy: int | No
     whole column.  With ``approx_accuracy`` the quartiles come from
     ``percentile_approx`` instead (rank error about ``1 / accuracy``).
     """
-    long = df.unpivot([], [F.col(c).cast("double").alias(c) for c in cols], "variable", "value")
+    long = df.unpivot(copies_column(df), [F.col(c).cast("double").alias(c) for c in cols], "variable", "value")
     probs = [0.25, 0.5, 0.75]
     if approx_accuracy is not None:
+        long = expanded(long)
         stats = long.groupBy("variable").agg(
             F.percentile_approx("value", F.array(*[F.lit(p) for p in probs]), approx_accuracy).alias("q"),
             F.min("value").alias("min"),
@@ -78,7 +81,7 @@ def column_summary(df: DataFrame, cols: Sequence[str], approx_accuracy: int | No
         )
     else:
         # Read by the moments and several times by the quantiles: checkpointed once.
-        hist = cut_lineage(long.groupBy("variable", "value").agg(F.count("*").alias("cnt")))
+        hist = cut_lineage(long.groupBy("variable", "value").agg(n_rows(long).alias("cnt")))
         present = F.col("value").isNotNull()
         v = F.when(present, F.col("value"))
         w = F.when(present, F.col("cnt"))
@@ -106,7 +109,7 @@ def column_summary(df: DataFrame, cols: Sequence[str], approx_accuracy: int | No
 def frequency_table(df: DataFrame, col: str) -> DataFrame:
     """``level, n``: rows per non-missing level."""
     return df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("level")).agg(
-        F.count("*").cast("long").alias("n")
+        n_rows(df).cast("long").alias("n")
     )
 
 

@@ -8,22 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.rates import pct_half_even
+from creditlens.operators.copies import copies, copies_column, n_rows
 from creditlens.operators.ordered import exact_quantiles
 from creditlens.session import cut_lineage
 
 PROBS = (0.25, 0.5, 0.75)
 
 
-def _rate_aggs(label: str, skip_null_labels: bool) -> list[Column]:
+def _rate_aggs(df: DataFrame, label: str, skip_null_labels: bool) -> list[Column]:
     """``total, n_bad`` aggregates.
 
     With ``skip_null_labels=False`` (reports) a NULL label makes ``n_bad`` NULL
     for its group; with ``True`` (heatmap grids) a NULL label counts as not bad.
     """
-    bad = F.count_if(F.col(label) == 1)
+    bad = n_rows(df, F.col(label) == 1)
     if not skip_null_labels:
         bad = F.when(F.count_if(F.col(label).isNull()) == 0, bad)
-    return [F.count("*").cast("long").alias("total"), bad.cast("long").alias("n_bad")]
+    return [n_rows(df).cast("long").alias("total"), bad.cast("long").alias("n_bad")]
 
 
 def _with_rate(df: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def _with_rate(df: DataFrame) -> DataFrame:
 
 def bad_rate_overall(df: DataFrame, label: str = "bad", skip_null_labels: bool = False) -> DataFrame:
     """``total, n_bad, bad_rate`` over all rows."""
-    return _with_rate(df.agg(*_rate_aggs(label, skip_null_labels)))
+    return _with_rate(df.agg(*_rate_aggs(df, label, skip_null_labels)))
 
 
 def bad_rate_by(
@@ -40,7 +41,7 @@ def bad_rate_by(
 ) -> DataFrame:
     """``col..., total, n_bad, bad_rate`` per observed level; NULL is its own level."""
     cols = [col] if isinstance(col, str) else list(col)
-    return _with_rate(df.groupBy(*cols).agg(*_rate_aggs(label, skip_null_labels)))
+    return _with_rate(df.groupBy(*cols).agg(*_rate_aggs(df, label, skip_null_labels)))
 
 
 def bad_rate_profile(
@@ -52,8 +53,9 @@ def bad_rate_profile(
     aggregated once; partial aggregation keeps the shuffle to a few rows per
     partition and level.
     """
-    long = df.select(label, *cols).unpivot(
-        [label], [F.col(c).cast("string").alias(c) for c in cols], "variable", "level"
+    own = copies_column(df)
+    long = df.select(label, *own, *cols).unpivot(
+        [label, *own], [F.col(c).cast("string").alias(c) for c in cols], "variable", "level"
     )
     return bad_rate_by(long, ["variable", "level"], label, skip_null_labels)
 
@@ -66,8 +68,9 @@ def bad_rate_grids(
     ``grids`` names the column that each grid sets against ``row``. Each row counts in
     every grid, so all grids come from one pass.
     """
-    wide = df.select(row, label, *[F.col(col).alias(grid) for grid, col in grids.items()])
-    cells = wide.unpivot([row, label], list(grids), "grid", "level")
+    own = copies_column(df)
+    wide = df.select(row, label, *own, *[F.col(col).alias(grid) for grid, col in grids.items()])
+    cells = wide.unpivot([row, label, *own], list(grids), "grid", "level")
     return bad_rate_by(cells, ["grid", row, "level"], label, skip_null_labels)
 
 
@@ -77,21 +80,23 @@ def score_bias(df: DataFrame, cols: Sequence[str], label: str, score: str) -> Da
     ``score`` is a probability, so its sum is the number of defaults to expect; a ratio above 1
     means that the level's risk is underrated. All attributes come from one scan.
     """
-    long = df.select(label, score, *cols).unpivot([label, score], [F.col(c).cast("string").alias(c) for c in cols], "variable", "level")
+    own = copies_column(df)
+    long = df.select(label, score, *own, *cols).unpivot([label, score, *own], [F.col(c).cast("string").alias(c) for c in cols], "variable", "level")
     sums = long.groupBy("variable", "level").agg(
-        F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("n_bad"), F.sum(score).alias("expected_bad")
+        n_rows(long).alias("n"), n_rows(long, F.col(label) == 1).alias("n_bad"), F.sum(F.col(score) * copies(long)).alias("expected_bad")
     )
     return sums.withColumn("ratio", F.col("n_bad") / F.col("expected_bad"))
 
 
 def _hist(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
-    long = df.select(*by, *cols).unpivot(
-        list(by), [F.col(c).cast("double").alias(c) for c in cols], "variable", "value"
+    own = copies_column(df)
+    long = df.select(*by, *own, *cols).unpivot(
+        [*by, *own], [F.col(c).cast("double").alias(c) for c in cols], "variable", "value"
     )
     return (
         long.where(F.col("value").isNotNull())
         .groupBy(*by, "variable", "value")
-        .agg(F.count("*").alias("cnt"))
+        .agg(n_rows(long).alias("cnt"))
     )
 
 

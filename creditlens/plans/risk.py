@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.rates import pct_half_even_sql
 from creditlens.operators import prepare, profile, segments
-from creditlens.plans.master import DEBT_MEASURES, MASTER_SQL, NUMERIC_MEASURES, master
+from creditlens.plans.master import DEBT_MEASURES, MASTER_SQL, NUMERIC_MEASURES, counted_master, master
 from creditlens.session import written
 
 # The ten attributes of the risk profile, in report order.
@@ -20,17 +20,17 @@ APPROX_ACCURACY = 10_000
 
 def zone_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate in each zone, null zone included: the headline risk-by-region answer."""
-    return segments.bad_rate_by(master(spark, data_dir), "zone")
+    return segments.bad_rate_by(counted_master(spark, data_dir), "zone")
 
 
 def branch_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate in each booking branch."""
-    return segments.bad_rate_by(master(spark, data_dir), "branch")
+    return segments.bad_rate_by(counted_master(spark, data_dir), "branch")
 
 
 def debtinc_band_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate in each debt-to-income band present."""
-    m = master(spark, data_dir)
+    m = counted_master(spark, data_dir)
     return segments.bad_rate_by(m.where(F.col("debtinc_cat").isNotNull()), "debtinc_cat")
 
 
@@ -41,7 +41,7 @@ def zone_branch_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     one-way rates, a missing label in a cell leaves its bad count and rate
     missing.
     """
-    return segments.bad_rate_by(master(spark, data_dir), ["zone", "branch"])
+    return segments.bad_rate_by(counted_master(spark, data_dir), ["zone", "branch"])
 
 
 def branch_zone_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,17 +68,17 @@ def _spread(low: Column, high: Column) -> Column:
 
 def portfolio_bad_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall default percentage."""
-    return segments.bad_rate_overall(master(spark, data_dir))
+    return segments.bad_rate_overall(counted_master(spark, data_dir))
 
 
 def default_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate by level of each of the ten profile attributes, in one scan."""
-    return segments.bad_rate_profile(master(spark, data_dir), PROFILE_VARIABLES)
+    return segments.bad_rate_profile(counted_master(spark, data_dir), PROFILE_VARIABLES)
 
 
 def zone_segment_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone by marital status and zone by child status; a NULL label counts as not bad."""
-    return segments.bad_rate_grids(master(spark, data_dir), "zone", {"zone_ms": "ms", "zone_child": "child"})
+    return segments.bad_rate_grids(counted_master(spark, data_dir), "zone", {"zone_ms": "ms", "zone_child": "child"})
 
 
 def risk_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,17 +95,17 @@ def risk_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distribution summary of the five numeric measures."""
-    return profile.column_summary(master(spark, data_dir), NUMERIC_MEASURES)
+    return profile.column_summary(counted_master(spark, data_dir), NUMERIC_MEASURES)
 
 
 def numeric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution summary with approximate quartiles, for very large master tables."""
-    return profile.column_summary(master(spark, data_dir), NUMERIC_MEASURES, APPROX_ACCURACY)
+    return profile.column_summary(counted_master(spark, data_dir), NUMERIC_MEASURES, APPROX_ACCURACY)
 
 
 def debtinc_band_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per debt-to-income band present."""
-    return profile.frequency_table(master(spark, data_dir), "debtinc_cat")
+    return profile.frequency_table(counted_master(spark, data_dir), "debtinc_cat")
 
 
 def debt_measures_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,12 +116,12 @@ def debt_measures_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def debt_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of the three debt measures."""
-    return segments.box_stats(master(spark, data_dir), DEBT_MEASURES)
+    return segments.box_stats(counted_master(spark, data_dir), DEBT_MEASURES)
 
 
 def debt_box_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of the five measures split by default status."""
-    out = segments.box_stats(master(spark, data_dir), NUMERIC_MEASURES, by=["bad"])
+    out = segments.box_stats(counted_master(spark, data_dir), NUMERIC_MEASURES, by=["bad"])
     return out.select("variable", "bad", *[c for c in out.columns if c not in ("variable", "bad")])
 
 
