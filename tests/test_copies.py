@@ -67,3 +67,16 @@ def test_shuffling_counts_every_complete_row(counted):
     right = forest.forest_score(model, rows, coding, ["bad"]).where("prediction = bad").count()
     assert set(found) == {None, "x", "c"} and {r["n"] for r in found.values()} == {461}
     assert found[None]["hits"] == right > found["x"]["hits"]
+
+
+def test_a_fit_that_starts_from_a_part_of_the_rows_is_that_of_all_rows(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("cast(id % 37 as double) as x", "cast(pmod(hash(id), 50) < id % 37 as int) as bad")
+    design = Design(["x"], [], {})
+    whole = logit.logit_fit(rows, "bad", design)
+    monkeypatch.setattr(logit, "START_ROWS", 500)
+    passes, sums = [], logit.newton_sums
+    monkeypatch.setattr(logit, "newton_sums", lambda part, betas: passes.append(part.count()) or sums(part, betas))
+    found = logit.logit_fit(rows, "bad", design)
+    assert found.estimates == pytest.approx(whole.estimates, rel=1e-7)
+    assert found.std_errors == pytest.approx(whole.std_errors, rel=1e-6)
+    assert found.n_obs == 4000 and passes[-1] == 4000 and passes.count(4000) <= 4
