@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from creditlens.operators import bayes, evaluate, forest, logit, prepare, sampling, segments, tree
 from creditlens.operators.copies import COPIES, expanded
 from creditlens.operators.features import Design
+from creditlens.plans.master import load_extracts
+from creditlens.session import METHOD_BYTES
 from tests.conftest import normalise
 
 
@@ -80,3 +82,16 @@ def test_a_fit_that_starts_from_a_part_of_the_rows_is_that_of_all_rows(spark, mo
     assert found.estimates == pytest.approx(whole.estimates, rel=1e-7)
     assert found.std_errors == pytest.approx(whole.std_errors, rel=1e-6)
     assert found.n_obs == 4000 and passes[-1] == 4000 and passes.count(4000) <= 4
+
+
+def test_long_expressions_are_cut_into_methods_that_the_jvm_compiles(spark, odd):
+    before = spark.conf.get(METHOD_BYTES, None)
+    try:
+        spark.conf.unset(METHOD_BYTES)
+        load_extracts(spark, odd)
+        assert spark.conf.get(METHOD_BYTES) == "8000"
+        spark.conf.set(METHOD_BYTES, 9000)
+        load_extracts(spark, odd)
+        assert spark.conf.get(METHOD_BYTES) == "9000"
+    finally:
+        spark.conf.set(METHOD_BYTES, before) if before else spark.conf.unset(METHOD_BYTES)
