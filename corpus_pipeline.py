@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.byte_pairs import decoder, encoder, read_ranks
+from creditlens.llm.byte_pairs import coder, read_ranks
 from creditlens.llm.credentials import redacted
 from creditlens.llm.decontaminate import WINDOW, benchmark_overlaps
 from creditlens.llm.jobs import table, tokenizer_file
@@ -60,8 +60,8 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document (little-endian 32-bit), and whether they decode to its text."""
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.withColumn("ids", encoder(docs, ranks)(F.col("text")))
-    same = decoder(spark, ranks)(F.col("ids")) == F.coalesce("text", F.lit("")).cast("binary")
+    encoded = docs.withColumn("_coded", coder(docs, ranks)(F.col("text"))).select("*", "_coded.*")
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "lang", "source", "ids", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), same.alias("decodes"))
 
 

@@ -27,7 +27,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from creditlens.llm.splitting import split_words
 from creditlens.llm.words import portions, utf8
@@ -44,7 +43,7 @@ MOST_REMEMBERED = 200_000
 #: Words of more bytes are merged with a heap of adjacent pairs.
 LONG_WORD_BYTES = 256
 #: Ids are decoded in portions of so many bytes, each of which needs about 100 bytes of work space.
-DECODED_BYTES = 1 << 20
+DECODED_BYTES = 1 << 17
 
 Ranks = dict[bytes, int]
 
@@ -173,19 +172,6 @@ def _word_table(words: DataFrame, ranks: Ranks) -> dict[str, bytes]:
     return {word.as_py(): ids[start:end] for word, start, end in zip(merged.column("word"), starts.tolist(), ends.tolist(), strict=True)}
 
 
-def encoder(documents: DataFrame, ranks: Ranks, text: str = "text") -> Callable[[Column], Column]:
-    """A function that encodes a text column, with a table of the documents' frequent words."""
-    table = _word_table(frequent_words(documents, text), ranks)
-    shared = documents.sparkSession.sparkContext.broadcast(Encoder(ranks, table))
-
-    @F.arrow_udf(BinaryType())
-    def encode(texts: pa.Array) -> pa.Array:
-        own = shared.value
-        return pa.array((own.encode(text.as_py() or "") for text in texts), pa.binary())
-
-    return encode
-
-
 class Decoder:
     """The bytes of ids, copied piece by piece from one buffer that holds all pieces."""
 
@@ -205,23 +191,30 @@ class Decoder:
         return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
 
-def decoder(spark: SparkSession, ranks: Ranks) -> Callable[[Column], Column]:
-    """A function that gives the bytes of a column of ids."""
-    shared = spark.sparkContext.broadcast(Decoder(ranks))
+def coder(documents: DataFrame, ranks: Ranks, text: str = "text") -> Callable[[Column], Column]:
+    """A function that gives the ``ids`` of a text column and the bytes that they decode to (``decoded``),
+    with a table of the documents' frequent words.
+
+    One call does both: Spark would run an encoder whose ids are also decoded a second time.
+    """
+    table = _word_table(frequent_words(documents, text), ranks)
+    shared = documents.sparkSession.sparkContext.broadcast((Encoder(ranks, table), Decoder(ranks)))
 
-    @F.arrow_udf(BinaryType())
-    def decode(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.decode(part) for part in portions(ids, DECODED_BYTES)] or [pa.array([], pa.binary())])
+    @F.arrow_udf("ids binary, decoded binary")
+    def code(texts: pa.Array) -> pa.Array:
+        encoder, decoder = shared.value
+        ids = pa.array((encoder.encode(text.as_py() or "") for text in texts), pa.binary())
+        decoded = [decoder.decode(part) for part in portions(ids, DECODED_BYTES)]
+        return pa.StructArray.from_arrays([ids, pa.concat_arrays(decoded or [pa.array([], pa.binary())])], ["ids", "decoded"])
 
-    return decode
+    return code
 
 
 def encoding_report(documents: DataFrame, ranks_path: str | Path) -> DataFrame:
     """Per document: its number of ids, and digests of the ids and of the bytes they decode to."""
     ranks = read_ranks(ranks_path)
-    encoded = documents.select("doc_id", encoder(documents, ranks)(F.col("text")).alias("ids"))
-    decoded = encoded.withColumn("decoded", decoder(documents.sparkSession, ranks)(F.col("ids")))
-    return decoded.select(
+    coded = documents.select("doc_id", coder(documents, ranks)(F.col("text")).alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
