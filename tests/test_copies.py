@@ -95,3 +95,11 @@ def test_long_expressions_are_cut_into_methods_that_the_jvm_compiles(spark, odd)
         assert spark.conf.get(METHOD_BYTES) == "9000"
     finally:
         spark.conf.set(METHOD_BYTES, before) if before else spark.conf.unset(METHOD_BYTES)
+
+
+def test_approximate_auc_does_not_repeat_rows(spark):
+    # Customers made up for the test; one of them stands for more rows than could be written out.
+    rows = [(n % 2, float(n % 37), 1 + n % 5) for n in range(200)] + [(0, 11.0, 10**12)]
+    scored = spark.createDataFrame(rows, "bad int, x double, copies bigint")
+    exact = evaluate.roc_auc(scored, "bad", "x").first()
+    assert evaluate.roc_auc_approx(scored, "bad", "x").first() == exact
