@@ -40,6 +40,20 @@ def test_split_and_folds_deal_copies_as_rows(counted, p):
         assert normalise(expanded(deal(counted)).collect()) == normalise(deal(expanded(counted)).collect())
 
 
+def test_a_split_runs_its_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(200).selectExpr("id", "cast(id % 2 as int) AS bad").mapInArrow(count, "id bigint, bad int")
+    split = sampling.stratified_split(rows, "id", "bad", 0.8, 123, [])
+    assert [split.where(f"split = '{name}'").count() for name in ("train", "test")] == [160, 40]
+    assert seen.value == 200
+
+
 def test_operators_count_copies(counted):
     every = expanded(counted)
     for job in (
